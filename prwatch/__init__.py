@@ -11,3 +11,20 @@ Every public function takes and returns DataFrames; I/O stays in
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value into Spark tasks.
+
+    Executors then need no installed copy of the package: the code of every
+    function a task calls travels with the task. A cluster that installs the
+    package (or ships it with ``--py-files``) works the same way.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -25,20 +25,38 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def answer(requests: DataFrame, model: Model | None, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """``keep..., status, reconstruction_error, error`` per request row."""
-    keep = list(keep)
-    if model is None:
-        return requests.select(*keep, F.lit(500).alias("status"),
-                               F.lit(None).cast("double").alias("reconstruction_error"),
-                               F.lit(NO_MODEL).alias("error"))
+def checked_requests(requests: DataFrame, model: Model) -> DataFrame:
+    """Parsed requests with the width check: ``status`` null means the vector is usable."""
     parsed = parse_requests(requests)
     wrong_width = F.col("status").isNull() & (F.size("features") != model.input_dim)
-    checked = parsed.withColumns({
+    return parsed.withColumns({
         "status": F.when(wrong_width, F.lit(500)).otherwise(F.col("status")),
         "error": F.when(wrong_width, F.lit(INVALID_VECTOR))
                   .when(F.col("status").isNotNull(), F.col("parse_status")),
     })
+
+
+def _no_model(requests: DataFrame, keep: list[str]) -> DataFrame:
+    return requests.select(*keep, F.lit(500).alias("status"),
+                           F.lit(None).cast("double").alias("reconstruction_error"),
+                           F.lit(NO_MODEL).alias("error"))
+
+
+def statuses(requests: DataFrame, model: Model | None, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """``keep..., status`` per request, without running the network."""
+    keep = list(keep)
+    if model is None:
+        return _no_model(requests, keep).select(*keep, "status")
+    checked = checked_requests(requests, model)
+    return checked.select(*keep, F.coalesce(F.col("status"), F.lit(OK)).cast("int").alias("status"))
+
+
+def answer(requests: DataFrame, model: Model | None, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """``keep..., status, reconstruction_error, error`` per request row."""
+    keep = list(keep)
+    if model is None:
+        return _no_model(requests, keep)
+    checked = checked_requests(requests, model)
     good = checked.filter(F.col("status").isNull())
     bad = checked.filter(F.col("status").isNotNull()).select(
         *keep, F.col("status").cast("int"), F.lit(None).cast("double").alias("reconstruction_error"), "error")

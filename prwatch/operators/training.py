@@ -137,7 +137,7 @@ def load_latest_state(spark: SparkSession, state_dir: str) -> TrainingState | No
         if not exists(spark, f"{path}/STATE.json"):
             continue
         meta = json.loads(read_marker(spark, f"{path}/STATE.json"))
-        arrays = {r["name"]: np.array(r["values"], dtype=np.float64) for r in spark.read.parquet(path).collect()}
+        arrays = {r["name"]: np.array(r["values"], dtype=np.float64) for r in spark.read.option("pathGlobFilter", "*.parquet").parquet(path).collect()}
         return TrainingState(meta["input_dim"], meta["hidden_dim"], arrays["theta"],
                              AdamState(arrays["m"], arrays["v"], int(meta["step"])), list(meta["losses"]))
     return None

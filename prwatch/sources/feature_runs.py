@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prwatch.functions.records import instant_to_utc_ntz
 from prwatch.sources.snapshots import exists, list_names
 
 RUNS_FOLDER = "preprocess-runs"
@@ -27,8 +28,7 @@ class FeatureRunError(RuntimeError):
 def run_id_or_now(spark: SparkSession, run_id: str | None = None) -> str:
     """The given run id, else the current UTC time formatted as ``yyyyMMdd_HHmmss``."""
     given = F.lit(run_id).cast("string") if run_id else F.lit(None).cast("string")
-    now = F.date_format(F.convert_timezone(F.lit("UTC"), F.current_timestamp()).cast("timestamp_ntz"),
-                        RUN_ID_FORMAT)
+    now = F.date_format(instant_to_utc_ntz(F.current_timestamp()), RUN_ID_FORMAT)
     return spark.range(1).select(F.coalesce(given, now).alias("id")).first()["id"]
 
 
