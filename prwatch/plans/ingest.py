@@ -154,3 +154,10 @@ def ingest_replay_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     replay(spark, tables_dir, work, stop_after=2)
     return replay(spark, tables_dir, work)
 
+
+
+# Reference SQL ------------------------------------------------------------------------------
+# A DuckDB statement over views named after the input tables, stating what the
+# job of the same name returns, so the two can be checked against each other.
+
+PR_UPSERT_REJECTS_SQL = "SELECT *, 'null key' AS reason FROM pr_raw WHERE id IS NULL"

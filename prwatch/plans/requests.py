@@ -100,3 +100,14 @@ def model_version_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("error_production") > F.lit(production.threshold)).cast("int").alias("flag_production"),
         (F.col("error_staging") > F.lit(staging.threshold)).cast("int").alias("flag_staging"),
     )
+
+
+# Reference SQL ------------------------------------------------------------------------------
+# A DuckDB statement over views named after the input tables, stating what the
+# job of the same name returns, so the two can be checked against each other.
+
+DUPLICATE_REQUESTS_SQL = """
+SELECT request_id, count(*) AS copies, min(received_at) AS first_received_at,
+       count(DISTINCT payload) <= 1 AND (count(payload) = 0 OR count(payload) = count(*)) AS same_payload
+FROM score_requests GROUP BY request_id HAVING count(*) >= 2
+"""
