@@ -71,18 +71,24 @@ def newest_versions(records: DataFrame) -> DataFrame:
 
 
 def stored_versions(store: DataFrame) -> DataFrame:
-    """Per ``pr_id``: the smallest ``doc_oid`` and that document's ``updated_at``."""
+    """Per ``pr_id``: the smallest ``doc_oid`` and that document's ``updated_at``.
+
+    ``stored`` is always true; after a left join it tells a stored PR from a
+    new one, also when the stored document is one the sync appended itself
+    and so has no ``doc_oid`` yet.
+    """
     first = F.min(F.struct("doc_oid", "updated_at")).alias("_s")
     return store.groupBy("pr_id").agg(first).select(
         "pr_id",
+        F.lit(True).alias("stored"),
         F.col("_s.doc_oid").alias("stored_doc_oid"),
         F.col("_s.updated_at").alias("stored_updated_at"),
     )
 
 
-def outcome(stored_doc: Column, stored_version: Column, incoming_version: Column) -> Column:
+def outcome(stored: Column, stored_version: Column, incoming_version: Column) -> Column:
     """Insert, update or skip for one incoming winner against its stored document."""
-    return (F.when(stored_doc.isNull(), F.lit(INSERT))
+    return (F.when(stored.isNull(), F.lit(INSERT))
             .when(stored_version.isNull() | (stored_version < incoming_version), F.lit(UPDATE))
             .otherwise(F.lit(SKIP)))
 
@@ -92,7 +98,7 @@ def classify(winners: DataFrame, store: DataFrame) -> DataFrame:
     stored = stored_versions(store)
     joined = winners.join(stored, "pr_id", "left")
     return joined.withColumn("outcome", outcome(
-        F.col("stored_doc_oid"), F.col("stored_updated_at"), F.col("updated_at")))
+        F.col("stored"), F.col("stored_updated_at"), F.col("updated_at")))
 
 
 def changed_rows(records: DataFrame, store: DataFrame) -> DataFrame:
@@ -114,14 +120,18 @@ def apply_changes(store: DataFrame, classified: DataFrame) -> DataFrame:
 
     Updates replace the 17 fields of the targeted document only (the smallest
     ``doc_oid`` of the key); every other stored document is kept unchanged,
-    and inserts are appended with a null ``doc_oid``.
+    and inserts are appended with a null ``doc_oid``. The target is found by
+    ``pr_id`` and a null-safe ``doc_oid`` match, so a document appended by an
+    earlier sync (null ``doc_oid``) is updated in place, not duplicated.
     """
     changes = classified.filter(F.col("outcome") != SKIP)
     updates = changes.filter(F.col("outcome") == UPDATE).select(
-        F.col("stored_doc_oid").alias("doc_oid"),
+        F.col("pr_id").alias("_pr_id"),
+        F.col("stored_doc_oid").alias("_doc_oid"),
         F.struct(*RECORD_FIELDS).alias("_new"),
     )
-    merged = store.join(updates, "doc_oid", "left")
+    target = (store["pr_id"] == updates["_pr_id"]) & store["doc_oid"].eqNullSafe(updates["_doc_oid"])
+    merged = store.join(updates, target, "left")
     replaced = F.col("_new").isNotNull()
     kept = merged.select(
         "doc_oid",
@@ -148,7 +158,7 @@ def outcome_counts(raw: DataFrame, store: DataFrame) -> DataFrame:
     stored = stored_versions(store)
     both = winners.join(stored, "pr_id", "full")
     tag = (F.when(F.col("updated_at").isNull(), F.lit(KEEP))
-           .otherwise(outcome(F.col("stored_doc_oid"), F.col("stored_updated_at"), F.col("updated_at"))))
+           .otherwise(outcome(F.col("stored"), F.col("stored_updated_at"), F.col("updated_at"))))
     tags = both.select(tag.alias("t")).unionByName(
         raw.filter(F.col("id").isNull()).select(F.lit("rejected").alias("t")))
     return tags.agg(*[F.count_if(F.col("t") == name).cast("bigint").alias(name)
