@@ -42,6 +42,8 @@ def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
     the body is usable, else 400 or 500, and ``features`` holds the numbers as
     doubles when the body is usable. The body is parsed once per row.
     """
+    # A key given twice keeps its last value, as in common JSON readers.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = requests.withColumn("_doc", F.try_parse_json(F.trim(F.col(payload))))
     staged = staged.withColumn("_feats", F.try_variant_get("_doc", "$.features", "variant"))
     staged = staged.withColumn("_items", F.try_variant_get("_feats", "$", "array<variant>"))
