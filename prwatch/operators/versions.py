@@ -123,23 +123,23 @@ def apply_changes(store: DataFrame, classified: DataFrame) -> DataFrame:
     and inserts are appended with a null ``doc_oid``. The target is found by
     ``pr_id`` and a null-safe ``doc_oid`` match, so a document appended by an
     earlier sync (null ``doc_oid``) is updated in place, not duplicated.
+
+    One full outer join does both: an update meets its stored document, an
+    insert has no stored document of its ``pr_id`` and comes out alone. The
+    classified winners are therefore computed once, whatever follows.
     """
-    changes = classified.filter(F.col("outcome") != SKIP)
-    updates = changes.filter(F.col("outcome") == UPDATE).select(
+    changes = classified.filter(F.col("outcome") != SKIP).select(
         F.col("pr_id").alias("_pr_id"),
         F.col("stored_doc_oid").alias("_doc_oid"),
         F.struct(*RECORD_FIELDS).alias("_new"),
     )
-    target = (store["pr_id"] == updates["_pr_id"]) & store["doc_oid"].eqNullSafe(updates["_doc_oid"])
-    merged = store.join(updates, target, "left")
+    target = (store["pr_id"] == changes["_pr_id"]) & store["doc_oid"].eqNullSafe(changes["_doc_oid"])
+    merged = store.join(changes, target, "full")
     replaced = F.col("_new").isNotNull()
-    kept = merged.select(
+    return merged.select(
         "doc_oid",
         *[F.when(replaced, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in RECORD_FIELDS],
     )
-    inserts = changes.filter(F.col("outcome") == INSERT).select(
-        F.lit(None).cast("string").alias("doc_oid"), *RECORD_FIELDS)
-    return kept.unionByName(inserts)
 
 
 def upsert(store: DataFrame, records: DataFrame) -> DataFrame:
