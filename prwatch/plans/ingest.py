@@ -161,3 +161,34 @@ def ingest_replay_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 # job of the same name returns, so the two can be checked against each other.
 
 PR_UPSERT_REJECTS_SQL = "SELECT *, 'null key' AS reason FROM pr_raw WHERE id IS NULL"
+
+STORE_DEDUP_SQL = """
+SELECT * FROM pr_store
+QUALIFY row_number() OVER (PARTITION BY pr_id ORDER BY updated_at DESC NULLS LAST, doc_oid) = 1
+"""
+
+REPO_PR_COUNTS_SQL = """
+WITH best AS (SELECT full_name, max(stars) AS stars FROM repositories GROUP BY full_name),
+top AS (
+  SELECT full_name FROM best WHERE stars > 100
+  QUALIFY row_number() OVER (ORDER BY stars DESC, full_name) <= 10
+),
+feed AS (SELECT r.* FROM pr_raw r JOIN top t ON r.repo_name = t.full_name),
+win AS (
+  SELECT id, max(coalesce(updated_at, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS u
+  FROM feed WHERE id IS NOT NULL GROUP BY id
+),
+stored AS (
+  SELECT pr_id, updated_at FROM pr_store
+  QUALIFY row_number() OVER (PARTITION BY pr_id ORDER BY doc_oid) = 1
+),
+changed AS (
+  SELECT w.id FROM win w LEFT JOIN stored s ON s.pr_id = w.id
+  WHERE s.pr_id IS NULL OR s.updated_at IS NULL OR timezone('UTC', s.updated_at) < w.u
+),
+per_repo AS (SELECT DISTINCT f.repo_name, f.id FROM feed f JOIN changed c ON c.id = f.id)
+SELECT t.full_name AS repo_name,
+       (SELECT count(*) FROM pr_raw r WHERE r.repo_name = t.full_name) AS fetched,
+       (SELECT count(*) FROM per_repo p WHERE p.repo_name = t.full_name) AS upserted
+FROM top t
+"""

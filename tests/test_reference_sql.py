@@ -30,6 +30,8 @@ CASES = {
     "store_staleness_by_repo": (feed.store_staleness_by_repo, feed.STORE_STALENESS_BY_REPO_SQL),
     "upsert_outcome_counts": (feed.upsert_outcome_counts, feed.UPSERT_OUTCOME_COUNTS_SQL),
     "pr_upsert_rejects": (ingest.pr_upsert_rejects, ingest.PR_UPSERT_REJECTS_SQL),
+    "store_dedup": (ingest.store_dedup, ingest.STORE_DEDUP_SQL),
+    "repo_pr_counts": (ingest.repo_pr_counts, ingest.REPO_PR_COUNTS_SQL),
     "duplicate_requests": (requests.duplicate_requests, requests.DUPLICATE_REQUESTS_SQL),
 }
 
