@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SIGMAS = 2.0
 AUC_BUCKETS = 256
 QUANTILE_ACCURACY = 10_000
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 50_000
 
 
 def threshold_stats(scores: DataFrame, score: str = "reconstruction_error", k: float = SIGMAS) -> DataFrame:
@@ -64,11 +66,26 @@ def confusion(scored: DataFrame, label: str = "label", prediction: str = "predic
     return grouped.agg(*confusion_columns(label, prediction))
 
 
-def score_boundaries(scores: DataFrame, score: str, buckets: int = AUC_BUCKETS) -> list[float]:
-    """Strictly increasing cut points at approximate quantiles (a few hundred numbers)."""
+def _quantile_cuts(scores: DataFrame, score: str, buckets: int) -> tuple[list[float], int]:
     probs = [i / buckets for i in range(1, buckets)]
-    row = scores.agg(F.percentile_approx(score, probs, QUANTILE_ACCURACY).alias("q")).first()
+    accuracy = max(QUANTILE_ACCURACY, 10 * buckets)
+    row = scores.agg(F.percentile_approx(score, probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).first()
     cuts = sorted({float(v) for v in (row["q"] or []) if v is not None and abs(v) != float("inf")})
+    return cuts, int(row["n"])
+
+
+def score_boundaries(scores: DataFrame, score: str, buckets: int = AUC_BUCKETS, grow: bool = True) -> list[float]:
+    """Strictly increasing cut points at approximate quantiles.
+
+    The first pass also counts the rows. With ``grow``, when that would leave
+    more than ``ROWS_PER_BUCKET`` rows in a bucket, a second pass cuts finer
+    (at most ``MAX_BUCKETS`` buckets), so no bucket's window outgrows one
+    task; without it, ``buckets`` is a hard cap.
+    """
+    cuts, n = _quantile_cuts(scores, score, buckets)
+    wanted = min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET))
+    if grow and wanted > buckets:
+        cuts, _ = _quantile_cuts(scores, score, wanted)
     if not cuts:
         cuts = [0.0]
     return [float("-inf"), *cuts, float("inf")]
@@ -147,7 +164,7 @@ def binned_auc(scored: DataFrame, score: str = "reconstruction_error", label: st
     The bins come from approximate quantiles, and the curve is summed over at
     most ``bins`` rows, so the cost is one pass whatever the number of scores.
     """
-    splits = score_boundaries(scored, score, bins)
+    splits = score_boundaries(scored, score, bins, grow=False)
     per_bin = bucketize(scored.select(score, label), score, splits).groupBy("_bucket").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     lower = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -139,3 +139,13 @@ def test_roc_points_match_brute_force(spark):
         tp = sum(1 for e, y in rows if e >= s and y == 1)
         fp = sum(1 for e, y in rows if e >= s and y == 0)
         assert got[float(s)] == pytest.approx((tp / 3, fp / 7))
+
+
+def test_exact_auc_stays_exact_with_finer_buckets(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "ROWS_PER_BUCKET", 1)
+    rows = [(float((i * 37) % 601) / 7.0, (i * 13) % 5 == 0) for i in range(2000)]
+    rows = [(s, int(y)) for s, y in rows]
+    scored = spark.createDataFrame(rows, "reconstruction_error double, label int")
+    assert len(metrics.score_boundaries(scored.select("reconstruction_error").distinct(),
+                                        "reconstruction_error")) > metrics.AUC_BUCKETS + 1
+    assert metrics.exact_auc(scored).first()["auc"] == pytest.approx(brute_force_auc(rows), abs=1e-12)
