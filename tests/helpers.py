@@ -8,6 +8,8 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 TABLES = ("repositories", "pr_raw", "pr_store", "score_requests", "model_versions", "model_terms",
           "model_layers")
@@ -53,3 +55,19 @@ def assert_same_rows(got: Counter, want: Counter) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"missing e.g. {list(missing)[:3]}, unexpected e.g. {list(extra)[:3]}")
+
+
+def production_model_arrays(tables_dir: str):
+    """Vocabulary index, idf and layer weights of the production model, read with pandas."""
+    versions = pd.read_parquet(os.path.join(tables_dir, "model_versions.parquet"))
+    version = versions.loc[versions["stage"] == "production", "model_version"].iloc[0]
+    terms = pd.read_parquet(os.path.join(tables_dir, "model_terms.parquet"))
+    terms = terms[terms["model_version"] == version].sort_values("term_index")
+    layers = pd.read_parquet(os.path.join(tables_dir, "model_layers.parquet"))
+    layers = layers[layers["model_version"] == version]
+    params = []
+    for layer in (1, 2, 3, 4):
+        rows = layers[layers["layer"] == layer].sort_values("out_index")
+        params.append((np.stack([np.asarray(w, dtype=np.float64) for w in rows["weights"]]),
+                       rows["bias"].to_numpy(dtype=np.float64)))
+    return dict(zip(terms["term"], terms["term_index"])), terms["idf"].to_numpy(), params

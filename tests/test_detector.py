@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 import regex
 from conftest import data_dir
+from helpers import production_model_arrays
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -23,21 +24,6 @@ def python_tokens(title, body, labels, association) -> list[str]:
     return regex.findall(r"[\p{L}\p{N}_]{2,}", joined.lower())
 
 
-def production_model_arrays(tables_dir: str):
-    versions = pd.read_parquet(os.path.join(tables_dir, "model_versions.parquet"))
-    version = versions.loc[versions["stage"] == "production", "model_version"].iloc[0]
-    terms = pd.read_parquet(os.path.join(tables_dir, "model_terms.parquet"))
-    terms = terms[terms["model_version"] == version].sort_values("term_index")
-    layers = pd.read_parquet(os.path.join(tables_dir, "model_layers.parquet"))
-    layers = layers[layers["model_version"] == version]
-    params = []
-    for layer in (1, 2, 3, 4):
-        rows = layers[layers["layer"] == layer].sort_values("out_index")
-        params.append((np.stack([np.asarray(w, dtype=np.float64) for w in rows["weights"]]),
-                       rows["bias"].to_numpy(dtype=np.float64)))
-    return dict(zip(terms["term"], terms["term_index"])), terms["idf"].to_numpy(), params
-
-
 def numpy_errors(store: pd.DataFrame, tables_dir: str) -> dict[str, float]:
     index, idf, params = production_model_arrays(tables_dir)
     counts = ["additions", "deletions", "changed_files", "assignees_count", "commits_count"]

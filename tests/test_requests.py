@@ -6,9 +6,11 @@ import json
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from conftest import data_dir
+from helpers import production_model_arrays
 
 from prwatch.functions.requests import FLOAT32_OVERFLOW, parse_requests
 from prwatch.plans import requests
@@ -88,3 +90,34 @@ def test_each_branch_on_made_up_bodies(spark):
     got = {r["request_id"]: (r["parse_status"], r["status"], None if r["features"] is None else list(r["features"]))
            for r in parse_requests(df).collect()}
     assert got == {i: python_parse(b) for i, b in enumerate(BODIES)}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_answers_match_numpy_scores(spark, tables):
+    tables_dir = data_dir(tables)
+    _, idf, params = production_model_arrays(tables_dir)
+    width = 5 + len(idf)
+    log = pd.read_parquet(os.path.join(tables_dir, "score_requests.parquet"))
+    first = log.sort_values("received_at").drop_duplicates("request_id")
+    want = {}
+    for r in first.itertuples(index=False):
+        message, status, values = python_parse(r.payload)
+        if values is not None and len(values) != width:
+            message, status, values = "invalid feature vector", 500, None
+        if values is None:
+            want[r.request_id] = (status, None, message)
+            continue
+        x = np.asarray(values, dtype=np.float32).astype(np.float64)
+        h = x
+        for i, (w, b) in enumerate(params):
+            h = w @ h + b
+            if i < 3:
+                h = np.maximum(h, 0.0)
+        want[r.request_id] = (200, float(np.mean((h - x) ** 2)), None)
+    got = {r["request_id"]: (r["status"], r["reconstruction_error"], r["error"])
+           for r in requests.score_requests_batch(spark, tables_dir).collect()}
+    assert set(got) == set(want)
+    for key, (status, error, message) in want.items():
+        assert got[key][0] == status and got[key][2] == message, key
+        if error is not None:
+            assert got[key][1] == pytest.approx(error, rel=1e-9)
