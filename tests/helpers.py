@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pandas as pd
+import regex
 
 TABLES = ("repositories", "pr_raw", "pr_store", "score_requests", "model_versions", "model_terms",
           "model_layers")
@@ -71,3 +72,10 @@ def production_model_arrays(tables_dir: str):
         params.append((np.stack([np.asarray(w, dtype=np.float64) for w in rows["weights"]]),
                        rows["bias"].to_numpy(dtype=np.float64)))
     return dict(zip(terms["term"], terms["term_index"])), terms["idf"].to_numpy(), params
+
+
+def python_tokens(title, body, labels, association) -> list[str]:
+    """Word tokens of a stored PR by the rule in plain Python: lower-case, runs of 2+ letters/digits/_."""
+    names = " ".join(x for x in (labels if labels is not None else []) if x is not None)
+    joined = " ".join([title or "", body or "", names, association or ""])
+    return regex.findall(r"[\p{L}\p{N}_]{2,}", joined.lower())

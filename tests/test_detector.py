@@ -7,9 +7,8 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-import regex
 from conftest import data_dir
-from helpers import production_model_arrays
+from helpers import production_model_arrays, python_tokens
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,12 +17,6 @@ from prwatch.operators import metrics
 from prwatch.plans import detector, text
 
 
-def python_tokens(title, body, labels, association) -> list[str]:
-    names = " ".join(x for x in (labels if labels is not None else []) if x is not None)
-    joined = " ".join([title or "", body or "", names, association or ""])
-    return regex.findall(r"[\p{L}\p{N}_]{2,}", joined.lower())
-
-
 def numpy_errors(store: pd.DataFrame, tables_dir: str) -> dict[str, float]:
     index, idf, params = production_model_arrays(tables_dir)
     counts = ["additions", "deletions", "changed_files", "assignees_count", "commits_count"]
