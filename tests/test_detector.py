@@ -128,3 +128,33 @@ def test_exact_auc_stays_exact_with_finer_buckets(spark, monkeypatch):
     assert len(metrics.score_boundaries(scored.select("reconstruction_error").distinct(),
                                         "reconstruction_error")) > metrics.AUC_BUCKETS + 1
     assert metrics.exact_auc(scored).first()["auc"] == pytest.approx(brute_force_auc(rows), abs=1e-12)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_metrics_by_repo_match_brute_force(spark, tables):
+    tables_dir = data_dir(tables)
+    store = pd.read_parquet(os.path.join(tables_dir, "pr_store.parquet"))
+    errors = numpy_errors(store, tables_dir)
+    scores = np.array([errors[d] for d in store["doc_oid"]])
+    threshold = scores.mean() + 2 * scores.std()
+    lines = store["additions"].fillna(0) + store["deletions"].fillna(0)
+    frame = pd.DataFrame({"repo": store["repo_name"], "score": scores,
+                          "label": (lines > 5000).astype(int), "pred": (scores > threshold).astype(int)})
+    want = {}
+    for repo, g in frame.groupby("repo", dropna=False):
+        tp = int(((g.pred == 1) & (g.label == 1)).sum())
+        fp = int(((g.pred == 1) & (g.label == 0)).sum())
+        fn = int(((g.pred == 0) & (g.label == 1)).sum())
+        f1 = 2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else 0.0
+        want[repo] = (len(g), int(g.pred.sum()), int(g.label.sum()), f1,
+                      brute_force_auc(list(zip(g.score, g.label))))
+    got = {r["repo_name"]: (r["documents"], r["flagged"], r["oversized"], r["f1"], r["auc"])
+           for r in detector.metrics_by_repo(spark, tables_dir).collect()}
+    assert set(got) == set(want)
+    for repo, (n, flagged, oversized, f1, auc) in want.items():
+        g = got[repo]
+        assert g[:3] == (n, flagged, oversized), repo
+        assert g[3] == pytest.approx(f1)
+        assert (g[4] is None) == (auc is None)
+        if auc is not None:
+            assert g[4] == pytest.approx(auc, abs=1e-9)
