@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from helpers import production_model_arrays
 
 from prwatch.functions.requests import FLOAT32_OVERFLOW, parse_requests
 from prwatch.plans import requests
+from prwatch.streaming import requests as request_stream
 
 
 def _reject_constant(name):
@@ -121,3 +123,40 @@ def test_answers_match_numpy_scores(spark, tables):
         assert got[key][0] == status and got[key][2] == message, key
         if error is not None:
             assert got[key][1] == pytest.approx(error, rel=1e-9)
+
+
+def python_statuses(tables_dir: str) -> pd.DataFrame:
+    """Earliest copy of each request with the status the service gives it."""
+    _, idf, _ = production_model_arrays(tables_dir)
+    width = 5 + len(idf)
+    log = pd.read_parquet(os.path.join(tables_dir, "score_requests.parquet"))
+    first = log.sort_values("received_at").drop_duplicates("request_id").copy()
+
+    def status(payload):
+        _, code, values = python_parse(payload)
+        if values is None:
+            return code
+        return 200 if len(values) == width else 500
+
+    first["status"] = first["payload"].map(status)
+    first["received_at"] = pd.to_datetime(first["received_at"], utc=True).dt.tz_localize(None)
+    return first
+
+
+def test_per_minute_stream_counts_match_the_log(spark):
+    tables_dir = data_dir("sf0.001")
+    first = python_statuses(tables_dir)
+    want = Counter()
+    for r in first.itertuples(index=False):
+        want[(r.received_at.floor("min").to_pydatetime(), int(r.status))] += 1
+    got = {(r["window_start"], r["status"]): r["requests"]
+           for r in request_stream.request_status_per_minute_stream(spark, tables_dir).collect()}
+    assert got == dict(want)
+
+
+def test_daily_status_counts_match_the_log(spark):
+    tables_dir = data_dir("sf0.001")
+    first = python_statuses(tables_dir)
+    want = Counter((r.received_at.date(), int(r.status)) for r in first.itertuples(index=False))
+    got = {(r["day"], r["status"]): r["requests"] for r in requests.request_status_counts(spark, tables_dir).collect()}
+    assert got == dict(want)
