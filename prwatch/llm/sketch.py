@@ -130,6 +130,6 @@ def _expand(sketch: dict) -> np.ndarray:
     """Bit planes by level and row; done once per worker process, which keeps its copy of a broadcast."""
     slices = 1 << (sketch["width_bits"] - sketch["slice_bits"])
     bits = np.zeros((sketch["levels"], ROWS, slices, (1 << sketch["slice_bits"]) // 8), np.uint8)
-    for (i, level), data in sketch["planes"].items():
+    for (i, level), data in sketch.pop("planes").items():
         bits[level, i // slices, i % slices] = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
     return bits.reshape(sketch["levels"], ROWS, -1)

@@ -4,9 +4,9 @@ Every run of 13 words that also starts in a document with a smaller id is
 removed. Two passes keep the shuffles small. The first builds a count-min
 sketch of all windows, which says for each window whether it may occur in more
 than one document and never denies one that does. The second groups only those
-windows exactly: first whole stretches of consecutive suspects, so a passage
-or a document copied a million times costs one row per copy, and then, for the
-first holder of each stretch, its single windows.
+windows exactly. Long stretches of consecutive suspects are grouped first, so a
+passage or a document copied a million times costs one row per copy; single
+windows are compared for the first holder of each stretch only.
 """
 
 from __future__ import annotations
@@ -14,17 +14,19 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from prwatch.llm import sketch, words
 
 WINDOW = 13
 MAX_WIDTH_BITS = 29
 
+SHORT = 4
+
 STRETCHES = pa.schema([("stretch", pa.binary()), ("doc_id", pa.int64()), ("version", pa.int32()),
-                       ("starts", pa.list_(pa.int32())), ("windows", pa.int32()), ("words", pa.binary())])
-MARKS = pa.schema([("key", pa.int64()), ("check", pa.int32()), ("doc_id", pa.int64()), ("version", pa.int32()),
-                   ("start", pa.int32()), ("windows", pa.int32())])
+                       ("starts", pa.list_(pa.int32())), ("windows", pa.int32()), ("words", pa.binary()),
+                       ("keys", pa.binary())])
+MARKS_DDL = "key long, check int, doc_id long, version int, start int, whole int"
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
 
@@ -54,26 +56,24 @@ def remove_repeats(docs: DataFrame, work_dir: str, window: int = WINDOW,
     def find_stretches(batches):
         return words.batched(_stretches(words.column_rows(batches), seen.value, window), STRETCHES)
 
-    def mark_windows(batches):
+    def list_windows(batches):
         for batch in batches:
-            yield from _marks(words.column_rows([batch]), window)
+            yield _windows(batch, window)
 
     docs.where("doc_id is not null").mapInArrow(find_stretches, _ddl(STRETCHES)).write.parquet(f"{work_dir}/stretches")
     stretches = spark.read.parquet(f"{work_dir}/stretches")
-    first = stretches.groupBy("stretch").agg(F.min("doc_id").alias("first_doc"))
-    (stretches.join(first, "stretch")
-     .select("doc_id", "version", "starts", "windows",
-             F.when(F.col("doc_id") == F.col("first_doc"), F.col("words")).alias("words"))
-     .mapInArrow(mark_windows, _ddl(MARKS)).write.parquet(f"{work_dir}/marks"))
-    marks = spark.read.parquet(f"{work_dir}/marks")
-
-    single = marks.where("key is not null")
-    shared = (single.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-              .where("first_doc < last_doc").drop("last_doc"))
-    spans = (single.join(shared, ["key", "check"]).where("doc_id > first_doc")
-             .select("doc_id", "version", "start", "windows")
-             .union(marks.where("key is null").select("doc_id", "version", "start", "windows"))
-             .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
+    long = stretches.where("stretch is not null").drop("keys")
+    first = long.groupBy("stretch").agg(F.min("doc_id").alias("first_doc"))
+    marks = (long.join(first, "stretch")
+             .select("doc_id", "version", "starts", "windows",
+                     F.when(F.col("doc_id") == F.col("first_doc"), F.col("words")).alias("words"),
+                     F.lit(None).cast("binary").alias("keys"))
+             .union(stretches.where("stretch is null").select("doc_id", "version", "starts", "windows", "words", "keys"))
+             .mapInArrow(list_windows, MARKS_DDL))
+    so_far = Window.partitionBy("key", "check").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (marks.withColumn("first_doc", F.min("doc_id").over(so_far)).where("whole > 0 or doc_id > first_doc")
+             .groupBy("doc_id", "version")
+             .agg(F.collect_list(F.struct("start", F.greatest("whole", F.lit(1)).alias("windows"))).alias("spans")))
 
     def cut(batches):
         return words.batched(_cut(words.column_rows(batches), window), KEPT)
@@ -89,7 +89,10 @@ def _ddl(schema: pa.Schema) -> str:
 
 
 def _stretches(rows, seen: dict, window: int):
-    """Maximal stretches of windows that may repeat elsewhere, once per document with all their starts."""
+    """Maximal stretches of windows that may repeat elsewhere, once per document with all their starts.
+
+    A long stretch carries its words, a short one only its windows' hashes.
+    """
     for doc_id, text, version in rows:
         tokens = words.words_of(text)
         hashes = words.hash_words(tokens)
@@ -97,34 +100,60 @@ def _stretches(rows, seen: dict, window: int):
         suspect = np.zeros(len(keys) + 2, np.int8)
         suspect[1:-1] = sketch.level_of(seen, keys) > 0
         edges = np.flatnonzero(np.diff(suspect)).tolist()
+        checks = _checks(hashes, window) if edges else None
         found: dict[bytes, list[int]] = {}
-        ends: dict[bytes, int] = {}
         for start, end in zip(edges[::2], edges[1::2], strict=True):
-            stretch = xxhash.xxh3_128_digest(hashes[start:end + window - 1].tobytes())
-            found.setdefault(stretch, []).append(start)
-            ends[stretch] = end
-        for stretch, starts in found.items():
-            end = ends[stretch]
-            yield stretch, doc_id, version, starts, end - starts[-1], b" ".join(tokens[starts[-1]:end + window - 1])
-
-
-def _marks(rows, window: int):
-    """Stretches held by an earlier document as they are; those that begin here as one row per window."""
-    for doc_id, version, starts, windows, text in rows:
-        starts = np.asarray(starts, np.int32)
-        if text is None:
-            key, check = pa.nulls(len(starts), pa.int64()), pa.nulls(len(starts), pa.int32())
-            length = windows
-        else:
-            hashes = words.hash_words(text.split())
-            key = pa.array(np.tile(words.hash_grams(hashes, window).view(np.int64), len(starts)))
-            check = pa.array(np.tile(words.hash_grams(hashes, window, words.GRAM_FACTORS[1]).astype(np.uint32).view(np.int32),
-                                     len(starts)))
-            starts = (starts[:, None] + np.arange(windows, dtype=np.int32)).ravel()
-            length = 1
-        n = len(starts)
-        yield pa.record_batch([key, check, pa.array(np.full(n, doc_id, np.int64)), pa.array(np.full(n, version, np.int32)),
-                               pa.array(starts), pa.array(np.full(n, length, np.int32))], schema=MARKS)
+            if end - start <= SHORT:
+                yield (None, doc_id, version, [start], end - start, None,
+                       keys[start:end].tobytes() + checks[start:end].tobytes())
+            else:
+                stretch = xxhash.xxh3_128_digest(hashes[start:end + window - 1].tobytes())
+                found.setdefault(stretch, [end - start]).append(start)
+        for stretch, (windows, *starts) in found.items():
+            yield (stretch, doc_id, version, starts, windows,
+                   b" ".join(tokens[starts[0]:starts[0] + windows + window - 1]), None)
+
+
+def _checks(hashes: np.ndarray, window: int) -> np.ndarray:
+    """32 more bits that tell windows apart, next to their 64-bit keys."""
+    return words.hash_grams(hashes, window, words.GRAM_FACTORS[1]).astype(np.uint32)
+
+
+def _windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """One row per window of the stretches that have words or hashes, and one for each other stretch as a whole.
+
+    A whole stretch needs no comparison any more; its key only spreads such rows evenly.
+    """
+    doc_id, version, starts, windows, texts, packed = (c.to_pylist() for c in batch.columns)
+    keys, checks = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
+    spelled = [i for i, t in enumerate(texts) if t is not None]
+    tokens = [texts[i].split() for i in spelled]
+    hashes = words.hash_words([w for t in tokens for w in t])
+    grams, more = words.hash_grams(hashes, window), _checks(hashes, window)
+    place = dict(zip(spelled, np.cumsum([0] + [len(t) for t in tokens]).tolist(), strict=False))
+    row, first, whole = [], [], []
+    for i, (n, own) in enumerate(zip(windows, starts, strict=True)):
+        for start in own:
+            if i in place:
+                keys.append(grams[place[i]:place[i] + n])
+                checks.append(more[place[i]:place[i] + n])
+            elif packed[i] is not None:
+                keys.append(np.frombuffer(packed[i], np.uint64, n))
+                checks.append(np.frombuffer(packed[i], np.uint32, n, 8 * n))
+            else:
+                keys.append(np.array([xxhash.xxh3_64_intdigest(f"{doc_id[i]} {start}")], np.uint64))
+                checks.append(np.zeros(1, np.uint32))
+            row.append(i)
+            first.append(start)
+            whole.append(n if texts[i] is None and packed[i] is None else 0)
+    size = np.array([len(k) for k in keys[1:]], np.int64)
+    row, first, whole = np.repeat(np.array(row, np.int64), size), np.repeat(np.array(first, np.int64), size), np.repeat(whole, size)
+    first += np.arange(len(first)) - np.repeat(np.cumsum(size) - size, size)
+    return pa.record_batch([
+        pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(checks).view(np.int32)),
+        pa.array(np.array(doc_id, np.int64)[row]), pa.array(np.array(version, np.int32)[row]),
+        pa.array(first.astype(np.int32)), pa.array(whole.astype(np.int32))],
+        names=["key", "check", "doc_id", "version", "start", "whole"])
 
 
 def _cut(rows, window: int):
