@@ -91,7 +91,7 @@ def _ddl(schema: pa.Schema) -> str:
 def _stretches(rows, seen: dict, window: int):
     """Maximal stretches of windows that may repeat elsewhere, once per document with all their starts.
 
-    A long stretch carries its words, a short one only its windows' hashes.
+    A long stretch carries its words. The windows of all short ones share a row that has only their hashes.
     """
     for doc_id, text, version in rows:
         tokens = words.words_of(text)
@@ -102,13 +102,15 @@ def _stretches(rows, seen: dict, window: int):
         edges = np.flatnonzero(np.diff(suspect)).tolist()
         checks = _checks(hashes, window) if edges else None
         found: dict[bytes, list[int]] = {}
+        single: list[int] = []
         for start, end in zip(edges[::2], edges[1::2], strict=True):
             if end - start <= SHORT:
-                yield (None, doc_id, version, [start], end - start, None,
-                       keys[start:end].tobytes() + checks[start:end].tobytes())
+                single.extend(range(start, end))
             else:
                 stretch = xxhash.xxh3_128_digest(hashes[start:end + window - 1].tobytes())
                 found.setdefault(stretch, [end - start]).append(start)
+        if single:
+            yield None, doc_id, version, single, 1, None, keys[single].tobytes() + checks[single].tobytes()
         for stretch, (windows, *starts) in found.items():
             yield (stretch, doc_id, version, starts, windows,
                    b" ".join(tokens[starts[0]:starts[0] + windows + window - 1]), None)
@@ -122,36 +124,44 @@ def _checks(hashes: np.ndarray, window: int) -> np.ndarray:
 def _windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """One row per window of the stretches that have words or hashes, and one for each other stretch as a whole.
 
-    A whole stretch needs no comparison any more; its key only spreads such rows evenly.
+    ``whole`` is the number of windows that an earlier document is known to
+    have, and 0 where that is still to be found out. Documents of this batch
+    settle it among themselves, so a window that a large part of the corpus
+    shares costs one open row per batch. Settled rows get keys that spread them.
     """
     doc_id, version, starts, windows, texts, packed = (c.to_pylist() for c in batch.columns)
-    keys, checks = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
     spelled = [i for i, t in enumerate(texts) if t is not None]
     tokens = [texts[i].split() for i in spelled]
     hashes = words.hash_words([w for t in tokens for w in t])
     grams, more = words.hash_grams(hashes, window), _checks(hashes, window)
     place = dict(zip(spelled, np.cumsum([0] + [len(t) for t in tokens]).tolist(), strict=False))
-    row, first, whole = [], [], []
-    for i, (n, own) in enumerate(zip(windows, starts, strict=True)):
-        for start in own:
-            if i in place:
-                keys.append(grams[place[i]:place[i] + n])
-                checks.append(more[place[i]:place[i] + n])
-            elif packed[i] is not None:
-                keys.append(np.frombuffer(packed[i], np.uint64, n))
-                checks.append(np.frombuffer(packed[i], np.uint32, n, 8 * n))
-            else:
-                keys.append(np.array([xxhash.xxh3_64_intdigest(f"{doc_id[i]} {start}")], np.uint64))
-                checks.append(np.zeros(1, np.uint32))
-            row.append(i)
-            first.append(start)
-            whole.append(n if texts[i] is None and packed[i] is None else 0)
-    size = np.array([len(k) for k in keys[1:]], np.int64)
-    row, first, whole = np.repeat(np.array(row, np.int64), size), np.repeat(np.array(first, np.int64), size), np.repeat(whole, size)
-    first += np.arange(len(first)) - np.repeat(np.cumsum(size) - size, size)
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64), 0, 0)]
+    for i, n in enumerate(windows):
+        own = np.array(starts[i], np.int64)
+        if packed[i] is not None:
+            parts.append((np.frombuffer(packed[i], np.uint64, len(own)), np.frombuffer(packed[i], np.uint32, len(own), 8 * len(own)),
+                          own, i, 0))
+        elif i in place:
+            at = slice(place[i], place[i] + n)
+            parts += [(grams[at], more[at], np.arange(start, start + n), i, 0) for start in own.tolist()]
+        else:
+            parts.append((np.zeros(len(own), np.uint64), np.zeros(len(own), np.uint32), own, i, n))
+    keys, checks, first = (np.concatenate([p[k] for p in parts]) for k in range(3))
+    size = [len(p[0]) for p in parts]
+    row, whole = np.repeat([p[3] for p in parts], size), np.repeat([p[4] for p in parts], size)
+    doc = np.array(doc_id, np.int64)[row] if doc_id else np.zeros(0, np.int64)
+
+    order = np.lexsort((doc, checks, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[order][1:] != keys[order][:-1]) | (checks[order][1:] != checks[order][:-1])
+    earliest = np.empty_like(doc)
+    earliest[order] = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    whole = np.where((whole == 0) & (doc > earliest), 1, whole)
+    spread = (doc.astype(np.uint64) * np.uint64(words.GRAM_FACTORS[0]) + first.astype(np.uint64)) * np.uint64(words.GRAM_FACTORS[1])
+    keys = np.where(whole > 0, spread, keys)
     return pa.record_batch([
-        pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(checks).view(np.int32)),
-        pa.array(np.array(doc_id, np.int64)[row]), pa.array(np.array(version, np.int32)[row]),
+        pa.array(keys.view(np.int64)), pa.array(checks.view(np.int32)), pa.array(doc),
+        pa.array((np.array(version, np.int32) if version else np.zeros(0, np.int32))[row]),
         pa.array(first.astype(np.int32)), pa.array(whole.astype(np.int32))],
         names=["key", "check", "doc_id", "version", "start", "whole"])
 
