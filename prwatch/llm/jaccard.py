@@ -25,16 +25,16 @@ from prwatch.llm import graph, sketch, words
 
 SHINGLE = 5
 PERCENT = 80
-MAX_WIDTH_BITS = 27
-LEVELS = (2, 8, 64, 512)
+MAX_WIDTH_BITS = 28
+LEVELS = (2, 32)
 BINS = 64
 
 SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("n_shared", pa.int64()),
                   ("shared", pa.binary()), ("bins", pa.binary())])
 SETS_DDL = "doc_id long, n long, set_id binary, n_shared long, shared binary, bins binary"
 POSTINGS = pa.schema([("gram", pa.int64()), ("set_id", pa.binary()), ("n", pa.int64()), ("n_shared", pa.int64()),
-                      ("position", pa.int64()), ("bins", pa.binary())])
-POSTINGS_DDL = "gram long, set_id binary, n long, n_shared long, position long, bins binary"
+                      ("position", pa.int64())])
+POSTINGS_DDL = "gram long, set_id binary, n long, n_shared long, position long"
 
 
 def shingle_set(text: str | None, size: int = SHINGLE) -> np.ndarray:
@@ -76,7 +76,7 @@ def link_similar(docs: DataFrame, work_dir: str, percent: int = PERCENT, size: i
         for batch in batches:
             yield from _postings(words.column_rows([batch]), percent)
 
-    (classes.select("set_id", "n", "n_shared", "shared", "bins").mapInArrow(post, POSTINGS_DDL)
+    (classes.select("set_id", "n", "n_shared", "shared").mapInArrow(post, POSTINGS_DDL)
      .write.parquet(f"{work_dir}/postings"))
     postings = spark.read.parquet(f"{work_dir}/postings")
 
@@ -138,12 +138,11 @@ def _prefix(n: int, percent: int) -> int:
 
 
 def _postings(rows, percent: int):
-    for set_id, n, n_shared, shared, bins in rows:
+    for set_id, n, n_shared, shared in rows:
         grams = np.frombuffer(shared, "<i8")[:_prefix(n, percent) - (n - n_shared)]
         k = len(grams)
         yield pa.record_batch([pa.array(grams), pa.array([set_id] * k, pa.binary()), pa.array(np.full(k, n)),
-                               pa.array(np.full(k, n_shared)), pa.array(np.arange(k)), pa.array([bins] * k, pa.binary())],
-                              schema=POSTINGS)
+                               pa.array(np.full(k, n_shared)), pa.array(np.arange(k))], schema=POSTINGS)
 
 
 def _enough(overlap: Column | np.ndarray, total: Column | np.ndarray, percent: int):
@@ -152,30 +151,32 @@ def _enough(overlap: Column | np.ndarray, total: Column | np.ndarray, percent: i
 
 
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of sets that met on a shingle and pass the length, positional and histogram filters."""
+    """Distinct pairs (a, b) of sets that met on a shingle and pass the length and positional filters.
+
+    Sets that are similar pass on the first shingle they share, before which
+    they have none in common; other meetings need not be let through.
+    """
     x, y = F.col("x"), F.col("y")
-    rest = lambda s: s["n_shared"] - s["position"] - 1
-    most = F.least(x["position"], y["position"]) + 1 + F.least(rest(x), rest(y))
-    kept = met.where((x["set_id"] != y["set_id"])
-                     & (F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * percent)
-                     & _enough(most, x["n"] + y["n"], percent))
+    most = F.least(x["n_shared"] - x["position"], y["n_shared"] - y["position"])
+    return (met.where((x["set_id"] != y["set_id"])
+                      & (F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * percent)
+                      & _enough(most, x["n"] + y["n"], percent))
+            .select(F.least(x["set_id"], y["set_id"]).alias("a"), F.greatest(x["set_id"], y["set_id"]).alias("b")).distinct())
 
-    def by_bins(batches):
-        for batch in batches:
-            xs, ys = (np.stack([np.frombuffer(v, "<u4") for v in batch.column(i).to_pylist()]) if len(batch)
-                      else np.zeros((0, BINS), np.uint32) for i in (3, 4))
-            most = np.minimum(xs, ys).sum(axis=1, dtype=np.int64)
-            yield batch.filter(pa.array(_enough(most, batch.column(2).to_numpy(), percent))).select([0, 1])
 
-    return (kept.select(F.least(x["set_id"], y["set_id"]).alias("a"), F.greatest(x["set_id"], y["set_id"]).alias("b"),
-                        (x["n"] + y["n"]).alias("total"), x["bins"].alias("x_bins"), y["bins"].alias("y_bins"))
-            .mapInArrow(by_bins, "a binary, b binary").distinct())
+def _verify(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Compare each pair's histograms, and the full sets of those that may still be similar.
 
+    Shingles that only one document has cannot be in both sets.
+    """
+    side = lambda name, column: classes.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"),
+                                               F.col(column).alias(f"{column}_{name}"))
 
-def _verify(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Compare each pair's full sets; shingles that only one document has cannot be in both."""
-    side = lambda name: classes.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"),
-                                       F.col("shared").alias(f"shared_{name}"))
+    def by_bins(batches):
+        for batch in batches:
+            xs, ys = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u4").reshape(-1, BINS) for i in (3, 4))
+            most = np.minimum(xs, ys).sum(axis=1, dtype=np.int64)
+            yield batch.filter(pa.array(_enough(most, batch.column(2).to_numpy(), percent))).select([0, 1, 2])
 
     def compare(batches):
         for batch in batches:
@@ -184,6 +185,8 @@ def _verify(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                       for _, _, total, u, v in words.column_rows([batch])]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
 
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", F.col("n_a") + F.col("n_b"), "shared_a", "shared_b")
-            .mapInArrow(compare, "a binary, b binary, linked boolean"))
+    near = (pairs.join(side("a", "bins"), "a").join(side("b", "bins"), "b")
+            .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "bins_a", "bins_b")
+            .mapInArrow(by_bins, "a binary, b binary, total long"))
+    return (near.join(side("a", "shared").drop("n_a"), "a").join(side("b", "shared").drop("n_b"), "b")
+            .select("a", "b", "total", "shared_a", "shared_b").mapInArrow(compare, "a binary, b binary, linked boolean"))

@@ -116,13 +116,13 @@ def level_of(sketch: dict, keys: np.ndarray) -> np.ndarray:
     if "bits" not in sketch:
         sketch["bits"] = _expand(sketch)
     out = np.zeros(len(keys), np.uint8)
-    cells = [_cells(keys, row, sketch["width_bits"]) for row in range(ROWS)]
+    left = np.arange(len(keys))
     for level in range(sketch["levels"]):
-        reached = np.ones(len(keys), np.uint8)
         for row in range(ROWS):
-            packed = sketch["bits"][level, row][cells[row] >> np.uint32(3)]
-            reached &= (packed >> (np.uint8(7) - (cells[row] & np.uint32(7)).astype(np.uint8))) & np.uint8(1)
-        out += reached
+            cells = _cells(keys[left], row, sketch["width_bits"])
+            packed = sketch["bits"][level, row][cells >> np.uint32(3)]
+            left = left[(packed >> (np.uint8(7) - (cells & np.uint32(7)).astype(np.uint8))) & np.uint8(1) > 0]
+        out[left] += 1
     return out
 
 
