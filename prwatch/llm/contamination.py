@@ -20,6 +20,8 @@ MASKS = ("1110110111", "1101011101", "1011101011", "11111111")
 MIN_WORDS = 13
 MIN_MATCHED = 0.8
 REACH = 64
+#: Cells of the sketch per seed, over those it has anyway; documents ask for far more seeds than the benchmark has.
+ROOM = 64
 MARKS = b".,;:!?\"'()[]{}-"
 
 
@@ -65,7 +67,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, work_dir: str, min_word
 
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = spark.sparkContext.broadcast(
-        sketch.build(items, item_keys, sketch.width_for(len(MASKS) * size // 6, 28), levels=(1,)))
+        sketch.build(items, item_keys, sketch.width_for(ROOM * len(MASKS) * size // 6, 29), levels=(1,)))
 
     def item_seeds(batches):
         for item_id, text in words.column_rows(batches):

@@ -10,6 +10,7 @@ pads one sequence at most.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ SEQUENCE = 2048
 GROUP_DOCUMENTS = 2048
 END_ID = 1
 ID_BYTES = 4
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -42,7 +43,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence:
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+        vocabulary = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     groups = docs.count() // group_documents + 1
     group = F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.lit(seed)), F.lit(groups))
@@ -54,29 +55,34 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence:
             .select("group", "doc_id", "text").mapInArrow(pack, PIECES_DDL))
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[int, int | None, bytes]]:
-    """Group, id and token ids of each document. Each different word is encoded once while it stays in the cache."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class _WordIds(dict):
+    """Token ids by word, encoded when first asked for. One worker process keeps it for all its tasks."""
 
-    encoder = Tokenizer.from_str(vocabulary)
-    known: dict[bytes, bytes] = {}
-    for batch in batches:
-        texts = [words.words_of(t) for t in batch.column(2).to_pylist()]
-        if len(known) > CACHE_WORDS:
-            known.clear()
-        new = list({w for text in texts for w in text if w not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            encoded = encoder.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            known.update((w, pack_ids(e.ids)) for w, e in zip(part, encoded, strict=True))
-        end = pack_ids([END_ID])
-        for group, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts, strict=True):
-            yield group, doc_id, b"".join([*map(known.__getitem__, text), end])
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_str(vocabulary)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = pack_ids(self.encoder.encode(word.decode("utf-8"), add_special_tokens=False).ids)
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+def _tokenised(batches: Iterator[pa.RecordBatch], shared: dict) -> Iterator[tuple[int, int | None, bytes]]:
+    """Group, id and token ids of each document."""
+    if "ids" not in shared:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        shared["ids"] = _WordIds(shared["vocabulary"])
+    of_word, end = shared["ids"].__getitem__, pack_ids([END_ID])
+    for group, doc_id, text in words.column_rows(batches):
+        yield group, doc_id, b"".join([*map(of_word, words.words_of(text)), end])
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _packed(docs: Iterator[tuple[int, int | None, bytes]], sequence: int) -> Iterator[tuple]:

@@ -76,7 +76,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_judged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the quality rules to each document, with its source as the host whose common lines do not count."""
-    return line_rules.judge_documents(_table(spark, tables_dir, "documents"))
+    return line_rules.judge_documents(_table(spark, tables_dir, "documents"), new_work_dir(spark, "lines"))
 
 
 def chats_formatted(turns: DataFrame) -> DataFrame:

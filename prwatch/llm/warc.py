@@ -27,6 +27,7 @@ from prwatch.llm import words
 SHARD_BYTES = 64 << 20
 MAX_FILE_BYTES = 64 << 20
 BOUND_SAMPLE = 10_000
+LEVEL = 4
 DATE = "2020-01-01T00:00:00Z"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
@@ -117,7 +118,7 @@ def _bounds(digests: DataFrame, shard_bytes: int) -> list[int]:
 def _record(headers: list[tuple[str, object]], block: bytes) -> bytes:
     head = "".join(f"{k}: {v}\r\n" for k, v in headers if v is not None)
     data = f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     return packer.compress(data) + packer.flush()
 
 
