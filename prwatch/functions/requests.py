@@ -9,6 +9,8 @@ from a JSON null and a JSON list from a string that looks like one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,17 @@ def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
 
     ``parse_status`` is ``'ok'`` or the error message, ``status`` is null when
     the body is usable, else 400 or 500, and ``features`` holds the numbers as
-    doubles when the body is usable. The body is parsed once per row.
+    doubles when the body is usable. The body is parsed once per row, as the
+    first element of a list that ends with a random string: Spark's JSON parser
+    ignores text after a value, and such text breaks the list or moves the string.
     """
     # A key given twice keeps its last value, as in common JSON readers.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    staged = requests.withColumn("_doc", F.try_parse_json(F.trim(F.col(payload))))
+    last = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), F.col(payload), F.lit(f',"{last}"]'))
+    staged = requests.withColumn("_list", F.try_parse_json(wrapped))
+    whole = F.try_variant_get("_list", "$[1]", "string") == last
+    staged = staged.withColumn("_doc", F.when(whole, F.try_variant_get("_list", "$[0]", "variant")))
     staged = staged.withColumn("_feats", F.try_variant_get("_doc", "$.features", "variant"))
     staged = staged.withColumn("_items", F.try_variant_get("_feats", "$", "array<variant>"))
     staged = staged.withColumn("_values", F.transform("_items", _element_value))
@@ -61,4 +69,4 @@ def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
         "parse_status": F.coalesce(F.col("_outcome.message"), F.lit("ok")),
         "status": F.col("_outcome.status").cast("int"),
         "features": F.when(F.col("_outcome").isNull(), F.col("_values")),
-    }).drop("_doc", "_feats", "_items", "_values", "_outcome")
+    }).drop("_list", "_doc", "_feats", "_items", "_values", "_outcome")

@@ -20,11 +20,6 @@ from prwatch.operators.vectors import score_dense_lists
 OK = 200
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; rows equal in request_id are copies of one request."""
-    return requests.dropDuplicates(["request_id"])
-
-
 def checked_requests(requests: DataFrame, model: Model) -> DataFrame:
     """Parsed requests with the width check: ``status`` null means the vector is usable."""
     parsed = parse_requests(requests)
@@ -57,12 +52,9 @@ def answer(requests: DataFrame, model: Model | None, keep: tuple[str, ...] = ("r
     if model is None:
         return _no_model(requests, keep)
     checked = checked_requests(requests, model)
-    good = checked.filter(F.col("status").isNull())
-    bad = checked.filter(F.col("status").isNotNull()).select(
-        *keep, F.col("status").cast("int"), F.lit(None).cast("double").alias("reconstruction_error"), "error")
-    scored = score_dense_lists(good, model, keep=keep, features="features", f32=True).select(
-        *keep, F.lit(OK).alias("status"), "reconstruction_error", F.lit(None).cast("string").alias("error"))
-    return scored.unionByName(bad)
+    usable = checked.withColumn("features", F.when(F.col("status").isNull(), F.col("features")))
+    scored = score_dense_lists(usable, model, keep=[*keep, "status", "error"])
+    return scored.select(*keep, F.coalesce("status", F.lit(OK)).cast("int").alias("status"), "reconstruction_error", "error")
 
 
 def response_json() -> F.Column:

@@ -14,7 +14,9 @@ from conftest import data_dir
 from helpers import production_model_arrays
 
 from prwatch.functions.requests import FLOAT32_OVERFLOW, parse_requests
+from prwatch.operators.model import ModelTooLarge, load_version
 from prwatch.plans import requests
+from prwatch.sources.tables import Tables
 from prwatch.streaming import requests as request_stream
 
 
@@ -160,3 +162,31 @@ def test_daily_status_counts_match_the_log(spark):
     want = Counter((r.received_at.date(), int(r.status)) for r in first.itertuples(index=False))
     got = {(r["day"], r["status"]): r["requests"] for r in requests.request_status_counts(spark, tables_dir).collect()}
     assert got == dict(want)
+
+
+def test_text_after_the_json_value_is_malformed(spark):
+    good = '{"features": [1, true]}'
+    bodies = [good, f" {good}\n", f"{good} x", f"{good}{good}", f"{good}]", f"{good}, 5", "null}", "null", "", "[1], [2", "{"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, payload string")
+    got = {r["request_id"]: (r["status"], r["parse_status"]) for r in parse_requests(rows).collect()}
+    assert got == {i: (None, "ok") for i in (0, 1)} | {i: (400, "malformed JSON") for i in (2, 3, 4, 5, 6, 8, 9, 10)} | {
+        7: (500, "request must be an object")}
+
+
+def test_answers_from_a_model_uri(spark):
+    tables = data_dir("sf0.001")
+    rows = requests.serve_from_model_uri(spark, tables).collect()
+    batch = {tuple(r) for r in requests.score_requests_batch(spark, tables).collect()}
+    assert {tuple(r)[1:] for r in rows if r["source"] == "saved"} == batch
+    assert {tuple(r)[1:] for r in rows if r["source"] == "missing"} == {(b[0], 500, None, "No model loaded") for b in batch}
+
+
+def test_missing_model_tables_answer_no_model(spark, tmp_path):
+    spark.read.parquet(f"{data_dir('sf0.001')}/score_requests.parquet").write.parquet(str(tmp_path / "score_requests.parquet"))
+    assert {r["error"] for r in requests.score_requests_batch(spark, str(tmp_path)).collect()} == {"No model loaded"}
+
+
+def test_a_model_that_is_too_large_ends_the_job(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    with pytest.raises(ModelTooLarge):
+        load_version(t.model_versions(), t.model_terms(), t.model_layers(), max_bytes=1000)
