@@ -23,7 +23,7 @@ from prwatch.operators.model import Model
 from prwatch.operators.vectors import score_tokens
 from prwatch.plans.detector import production_model
 from prwatch.session import new_work_dir
-from prwatch.sources.snapshots import SnapshotTable, exists
+from prwatch.sources.snapshots import SnapshotTable, exists, list_names
 from prwatch.sources.tables import Tables
 from prwatch.streaming.common import raw_pr_stream, run_available
 
@@ -100,15 +100,22 @@ def versions_flat_columns():
     ]
 
 
+def committed_batches(spark: SparkSession, out_table: str, before: int | None = None) -> list[str]:
+    """Folders of batches whose write was finished; a crash can leave others behind."""
+    numbers = [int(name.removeprefix("batch=")) for name in list_names(spark, out_table) if name.startswith("batch=")]
+    return [path for n in sorted(numbers) if (before is None or n < before)
+            and exists(spark, f"{(path := f'{out_table}/batch={n}')}/_SUCCESS")]
+
+
 def score_batches(model: Model, out_table: str):
     """The ``foreachBatch`` function that scores versions not scored by an earlier batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = version_rows(batch)
-        if exists(spark, out_table):
-            done = (spark.read.parquet(out_table).filter(F.col("batch") < batch_id)
-                    .select("id", F.col("updated_at").alias("_v")))
+        earlier = committed_batches(spark, out_table, before=batch_id)
+        if earlier:
+            done = spark.read.parquet(*earlier).select("id", F.col("updated_at").alias("_v"))
             candidates = candidates.join(done, ["id", "_v"], "left_anti")
         scored = score_versions(candidates, model)
         scored.write.mode("overwrite").parquet(f"{out_table}/batch={batch_id}")
@@ -116,12 +123,15 @@ def score_batches(model: Model, out_table: str):
     return apply
 
 
+def score_stream_to(spark: SparkSession, raw_path: str, model: Model, out_dir: str, max_files: int | None = None) -> DataFrame:
+    """Score every available version that earlier runs into ``out_dir`` have not; return all scores so far."""
+    table = f"{out_dir}/scored"
+    writer = raw_pr_stream(spark, raw_path, max_files).writeStream.foreachBatch(score_batches(model, table))
+    run_available(writer, f"{out_dir}/checkpoints/score")
+    return spark.read.parquet(*committed_batches(spark, table))
+
+
 def score_prs_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each PR version once as the raw feed streams in, with the production model."""
     t = Tables(spark, tables_dir)
-    out_dir = out_dir or new_work_dir(spark, "score-stream")
-    model = production_model(t)
-    table = f"{out_dir}/scored"
-    writer = raw_pr_stream(spark, t.path("pr_raw")).writeStream.foreachBatch(score_batches(model, table))
-    run_available(writer, f"{out_dir}/checkpoints/score")
-    return spark.read.parquet(table).drop("batch")
+    return score_stream_to(spark, t.path("pr_raw"), production_model(t), out_dir or new_work_dir(spark, "score-stream"))

@@ -8,6 +8,7 @@ from helpers import assert_same_rows, spark_rows
 
 from prwatch.operators import versions
 from prwatch.plans import ingest, requests
+from prwatch.plans.detector import production_model
 from prwatch.sources.snapshots import SnapshotTable
 from prwatch.sources.tables import Tables
 from prwatch.streaming import feed as feed_stream
@@ -57,3 +58,28 @@ def test_stream_answers_equal_batch_answers(spark):
     tables_dir = data_dir("sf0.001")
     assert_same_rows(spark_rows(request_stream.score_requests_stream(spark, tables_dir)),
                      spark_rows(requests.score_requests_batch(spark, tables_dir)))
+
+
+def test_scoring_stream_restarts_after_a_crash_in_its_first_write(spark, tmp_path):
+    tables_dir = data_dir("sf0.001")
+    t = Tables(spark, tables_dir)
+    model = production_model(t)
+    rows = t.raw_prs().orderBy("fetched_at").collect()
+    landing = str(tmp_path / "landing")
+
+    def land(part):
+        spark.createDataFrame(part, t.raw_prs().schema).coalesce(1).write.mode("append").parquet(landing)
+
+    out = tmp_path / "out"
+    (out / "scored" / "batch=0" / "_temporary").mkdir(parents=True)
+    step = len(rows) // 5 + 1
+    for at in (0, step):
+        land(rows[at:at + step])
+    feed_stream.score_stream_to(spark, landing, model, str(out), max_files=1)
+    for at in range(2 * step, len(rows), step):
+        land(rows[at:at + step])
+    pieces = feed_stream.score_stream_to(spark, landing, model, str(out), max_files=1)
+    whole = feed_stream.score_prs_stream(spark, tables_dir)
+    keys = ["id", "updated_at"]
+    assert pieces.count() == pieces.select(*keys).distinct().count()
+    assert_same_rows(spark_rows(pieces.select(*keys)), spark_rows(whole.select(*keys)))
