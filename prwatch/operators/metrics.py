@@ -17,11 +17,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prwatch.session import checkpoint_root
+
 SIGMAS = 2.0
-AUC_BUCKETS = 256
 QUANTILE_ACCURACY = 10_000
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 50_000
 
 
 def threshold_stats(scores: DataFrame, score: str = "reconstruction_error", k: float = SIGMAS) -> DataFrame:
@@ -66,29 +65,12 @@ def confusion(scored: DataFrame, label: str = "label", prediction: str = "predic
     return grouped.agg(*confusion_columns(label, prediction))
 
 
-def _quantile_cuts(scores: DataFrame, score: str, buckets: int) -> tuple[list[float], int]:
+def score_boundaries(scores: DataFrame, score: str, buckets: int) -> list[float]:
+    """Strictly increasing cut points at approximate quantiles, for at most ``buckets`` bins."""
     probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(QUANTILE_ACCURACY, 10 * buckets)
-    row = scores.agg(F.percentile_approx(score, probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).first()
+    row = scores.agg(F.percentile_approx(score, probs, max(QUANTILE_ACCURACY, 10 * buckets)).alias("q")).first()
     cuts = sorted({float(v) for v in (row["q"] or []) if v is not None and abs(v) != float("inf")})
-    return cuts, int(row["n"])
-
-
-def score_boundaries(scores: DataFrame, score: str, buckets: int = AUC_BUCKETS, grow: bool = True) -> list[float]:
-    """Strictly increasing cut points at approximate quantiles.
-
-    The first pass also counts the rows. With ``grow``, when that would leave
-    more than ``ROWS_PER_BUCKET`` rows in a bucket, a second pass cuts finer
-    (at most ``MAX_BUCKETS`` buckets), so no bucket's window outgrows one
-    task; without it, ``buckets`` is a hard cap.
-    """
-    cuts, n = _quantile_cuts(scores, score, buckets)
-    wanted = min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET))
-    if grow and wanted > buckets:
-        cuts, _ = _quantile_cuts(scores, score, wanted)
-    if not cuts:
-        cuts = [0.0]
-    return [float("-inf"), *cuts, float("inf")]
+    return [float("-inf"), *(cuts or [0.0]), float("inf")]
 
 
 def bucketize(df: DataFrame, score: str, splits: list[float], out: str = "_bucket") -> DataFrame:
@@ -96,17 +78,22 @@ def bucketize(df: DataFrame, score: str, splits: list[float], out: str = "_bucke
 
 
 def score_counts(scored: DataFrame, score: str = "reconstruction_error", label: str = "label",
-                 by: Sequence[str] = (), buckets: int = AUC_BUCKETS) -> DataFrame:
+                 by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct score: ``pos``, ``neg`` and the counts strictly below the score.
 
+    The distinct scores are range-partitioned once and checkpointed. The counts
+    below a score are then those of the partitions before its own plus the
+    running counts inside it, whatever the number of scores.
+
     Adds ``pos_below`` and ``neg_below`` (within the group) and the group
     totals ``positives`` and ``negatives``.
     """
     by = list(by)
     distinct = scored.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    splits = score_boundaries(distinct, score, buckets)
-    bucketed = bucketize(distinct, score, splits)
+    checkpoint_root(scored.sparkSession)
+    bucketed = (distinct.repartitionByRange(*by, score).withColumn("_bucket", F.spark_partition_id())
+                .checkpoint(eager=True))
     per_bucket = bucketed.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
@@ -164,7 +151,7 @@ def binned_auc(scored: DataFrame, score: str = "reconstruction_error", label: st
     The bins come from approximate quantiles, and the curve is summed over at
     most ``bins`` rows, so the cost is one pass whatever the number of scores.
     """
-    splits = score_boundaries(scored, score, bins, grow=False)
+    splits = score_boundaries(scored, score, bins)
     per_bin = bucketize(scored.select(score, label), score, splits).groupBy("_bucket").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     lower = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

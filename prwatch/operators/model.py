@@ -3,7 +3,7 @@
 Model tables hold one row per layer output (``layer, out_index, weights,
 bias``) and one row per vocabulary term (``term, term_index, idf``). A
 version is at most a few megabytes whatever the data size, because its
-width is fixed by the vocabulary cap; ``load_version`` checks that bound
+width is fixed by the vocabulary cap; ``load_version`` checks the size
 before anything reaches the driver or a broadcast.
 """
 
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from prwatch.operators.network import HIDDEN_DIM, layer_sizes
 
-# Upper bound on a model's input width: five counts plus a 1,000-term vocabulary
-# leave room to spare; a larger model is refused rather than broadcast.
-MAX_INPUT_DIM = 20_000
+# Most bytes of weights that a job loads on the driver and ships to its tasks.
+MAX_MODEL_BYTES = 1 << 30
 COUNT_WIDTH = 5
 
 
@@ -27,6 +26,10 @@ class ModelNotLoaded(RuntimeError):
     """No usable model: scoring answers 'No model loaded'."""
 
 
+class ModelTooLarge(RuntimeError):
+    """A model exists but exceeds the size that a job may broadcast; the job has to end, not answer."""
+
+
 @dataclass
 class Model:
     version: str
@@ -67,8 +70,12 @@ def layer_rows(params) -> list[tuple[int, int, list[float], float]]:
 
 
 def load_version(versions: DataFrame, terms: DataFrame, layers: DataFrame,
-                 version: str | None = None, stage: str | None = "production") -> Model:
-    """Load one model version from its three tables, selected by name or stage."""
+                 version: str | None = None, stage: str | None = "production",
+                 max_bytes: int = MAX_MODEL_BYTES) -> Model:
+    """Load one model version from its three tables, selected by name or stage.
+
+    Raises :class:`ModelTooLarge` when its weights take more than ``max_bytes``.
+    """
     sel = versions
     if version is not None:
         sel = sel.filter(F.col("model_version") == version)
@@ -81,8 +88,11 @@ def load_version(versions: DataFrame, terms: DataFrame, layers: DataFrame,
     meta = meta_rows[0].asDict()
     name = meta["model_version"]
     input_dim, hidden_dim = int(meta["input_dim"]), int(meta.get("hidden_dim") or HIDDEN_DIM)
-    if not 0 < input_dim <= MAX_INPUT_DIM:
-        raise ModelNotLoaded(f"input_dim {input_dim} outside 1..{MAX_INPUT_DIM}")
+    if input_dim <= 0:
+        raise ModelNotLoaded(f"model {name} has input_dim {input_dim}")
+    size = 8 * sum((fi + 1) * fo for fi, fo in layer_sizes(input_dim, hidden_dim))
+    if size > max_bytes:
+        raise ModelTooLarge(f"model {name} has {size} bytes of weights, more than {max_bytes}")
     expected = sum(fo for _, fo in layer_sizes(input_dim, hidden_dim))
     mine = layers.filter(F.col("model_version") == name).select("layer", "out_index", "weights", "bias").dropDuplicates(["layer", "out_index"])
     vocab = terms.filter(F.col("model_version") == name).select("term", "term_index", "idf").dropDuplicates(["term_index"])
@@ -95,6 +105,8 @@ def load_version(versions: DataFrame, terms: DataFrame, layers: DataFrame,
     if len(vocab_rows) > input_dim - COUNT_WIDTH:
         raise ModelNotLoaded(f"model {name} has more terms than its width allows")
     ordered = sorted(vocab_rows, key=lambda r: r["term_index"])
+    if [r["term_index"] for r in ordered] != list(range(len(ordered))):
+        raise ModelNotLoaded(f"model {name} has gaps in its term indices")
     return Model(
         version=name, input_dim=input_dim, hidden_dim=hidden_dim, params=params,
         terms=[r["term"] for r in ordered],

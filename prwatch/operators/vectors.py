@@ -29,20 +29,6 @@ from prwatch.schemas import COUNT_FIELDS
 
 CHUNK_ROWS = 2048
 
-_TASK_CACHE: dict = {}
-
-
-def _cached(bc, build):
-    """Per-process cache of objects derived from a broadcast value."""
-    key = bc.id if hasattr(bc, "id") else id(bc)
-    hit = _TASK_CACHE.get(key)
-    if hit is None:
-        _TASK_CACHE.clear()
-        hit = build(bc.value)
-        _TASK_CACHE[key] = hit
-    return hit
-
-
 def sparse_tfidf(tokens: pa.Array, term_set: pa.Array, idf: np.ndarray):
     """COO triples (row, term_index, weight) of a batch of token lists.
 
@@ -115,7 +101,7 @@ def tfidf_sparse(df: DataFrame, terms: Sequence[str], idf: np.ndarray, keep: Seq
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = _cached(bc, _prepare)
+        state = _prepare(bc.value)
         for batch in batches:
             r, c, w = sparse_tfidf(batch.column(batch.schema.get_field_index(tokens)), state["term_set"], state["idf"])
             offsets = np.concatenate([[0], np.cumsum(np.bincount(r, minlength=batch.num_rows))]).astype(np.int32)
@@ -196,7 +182,7 @@ def score_tokens(df: DataFrame, model: Model, keep: Sequence[str], tokens: str =
     counts = list(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = _cached(bc, _prepare)
+        state = _prepare(bc.value)
         arrow_schema = None
         for big in batches:
             for batch in _chunks(big):
@@ -224,8 +210,9 @@ def score_dense_lists(df: DataFrame, model: Model, keep: Sequence[str], features
                       f32: bool = True, outputs: Sequence[str] = ("reconstruction_error",)) -> DataFrame:
     """Run the network on rows whose ``features`` list already has the model's width.
 
-    Rows of another width must be filtered out before; values are rounded to
-    single precision first when ``f32`` is set, arithmetic stays double.
+    A null list gives null outputs, so bad rows need no plan of their own; lists
+    of another width must be nulled before. Values are rounded to single
+    precision first when ``f32`` is set, arithmetic stays double.
     """
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast({"params": model.params, "width": model.input_dim})
@@ -238,9 +225,31 @@ def score_dense_lists(df: DataFrame, model: Model, keep: Sequence[str], features
             for batch in _chunks(big):
                 arr = batch.column(batch.schema.get_field_index(features))
                 flat = pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64)
-                x = flat.reshape(batch.num_rows, state["width"])
+                usable = pc.is_valid(arr)
+                x = np.zeros((batch.num_rows, state["width"]))
+                x[usable.to_numpy(zero_copy_only=False)] = flat.reshape(-1, state["width"])
                 if f32:
                     x = x.astype(np.float32).astype(np.float64)
-                yield _emit(batch, keep, outputs, state["params"], x, _arrow_schema(batch, keep, outputs))
+                schema_out = _arrow_schema(batch, keep, outputs)
+                out = _emit(batch, keep, outputs, state["params"], x, schema_out)
+                cols = [c if i < len(keep) else pc.if_else(usable, c, pa.scalar(None, c.type)) for i, c in enumerate(out.columns)]
+                yield pa.RecordBatch.from_arrays(cols, schema=schema_out)
 
     return df.select(*dict.fromkeys(keep + [features])).mapInArrow(run, schema)
+
+
+def score_sparse(df: DataFrame, model: Model, keep: Sequence[str], counts: Sequence[str] = COUNT_FIELDS,
+                 f32: bool = True) -> DataFrame:
+    """Run the network on rows already vectorised by :func:`tfidf_sparse`, without reading their texts again."""
+    bc = df.sparkSession.sparkContext.broadcast({"params": model.params, "width": model.input_dim})
+    keep, outputs = list(keep), ["reconstruction_error"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = bc.value
+        for big in batches:
+            for batch in _chunks(big):
+                x = dense_batch(batch, state["width"], counts, f32=f32)
+                yield _emit(batch, keep, outputs, state["params"], x, _arrow_schema(batch, keep, outputs))
+
+    columns = dict.fromkeys([*keep, *counts, "term_index", "weight"])
+    return df.select(*columns).mapInArrow(run, _score_schema(df, keep, outputs))

@@ -18,7 +18,7 @@ from prwatch.functions.records import size_label
 from prwatch.operators import metrics, tfidf, training
 from prwatch.operators.model import Model, load_version
 from prwatch.operators.network import HIDDEN_DIM
-from prwatch.operators.vectors import score_tokens, tfidf_sparse
+from prwatch.operators.vectors import score_sparse, score_tokens, tfidf_sparse
 from prwatch.plans.preprocess import feature_rows, preprocess
 from prwatch.schemas import COUNT_FIELDS
 from prwatch.session import checkpoint_root, new_work_dir
@@ -145,6 +145,14 @@ def metrics_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.evaluation(flagged_scores(spark, tables_dir), by=["repo_name"])
 
 
+def repo_error_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of the errors per repository, and the error that is unusual for its own PRs."""
+    stats = stored_scores(spark, tables_dir).groupBy("repo_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("documents"), F.avg("reconstruction_error").alias("mean_error"),
+        F.stddev_pop("reconstruction_error").alias("std_error"))
+    return stats.withColumn("threshold", F.col("mean_error") + metrics.SIGMAS * F.col("std_error"))
+
+
 def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     model = production_model(t)
@@ -169,7 +177,7 @@ def evaluate_deployed_model(spark: SparkSession, tables_dir: str, run_id: str =
     """Evaluate the production model on the stored PRs and append the run record."""
     t = Tables(spark, tables_dir)
     model = production_model(t)
-    record = evaluate_model(score_store(t.store(), model), model, run_id)
+    record = evaluate_model(_materialise(score_store(t.store(), model)), model, run_id)
     runs_path = runs_path or f"{new_work_dir(spark, 'runs')}/runs"
     model_store.append_run(record, runs_path)
     return spark.read.parquet(runs_path).filter(F.col("run_id") == run_id)
@@ -214,7 +222,7 @@ def train_on_features(spark: SparkSession, features: DataFrame, preprocess_run_i
     state = train_vectors(sparse, input_dim, seed)
     model = Model(version=run_id, input_dim=input_dim, hidden_dim=HIDDEN_DIM, params=state.params(),
                   terms=vocab.terms, idf=vocab.idf, preprocess_run_id=preprocess_run_id, stage="candidate")
-    scores = _materialise(score_tokens(tokenized, model, keep=["pr_id", "label"], f32=True))
+    scores = _materialise(score_sparse(sparse, model, keep=["pr_id", "label"]))
     model.threshold = metrics.threshold_value(scores)
     flagged = with_flags(scores, model.threshold)
     summary = metrics.evaluation(flagged).select("f1", "auc")
@@ -233,11 +241,21 @@ def train_job(spark: SparkSession, root: str, preprocess_run_id: str, run_id: st
 
 
 def autoencoder_train(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Ten full-batch Adam epochs on the stored PRs' vectors: ``epoch, loss``."""
-    features = feature_rows(Tables(spark, tables_dir).store())
-    tokenized, vocab, sparse = training_data(features)
-    state = train_vectors(sparse, len(COUNT_FIELDS) + len(vocab.terms), seed)
-    return _loss_frame(spark, state.losses)
+    """Ten full-batch Adam epochs on the stored PRs' vectors: ``epoch, loss``.
+
+    The final weights are saved with their vocabulary, ready to load for scoring.
+    """
+    return _loss_frame(spark, train_and_save(spark, tables_dir, f"{new_work_dir(spark, 'trained')}/model", seed))
+
+
+def train_and_save(spark: SparkSession, tables_dir: str, uri: str, seed: int = SEED) -> list[float]:
+    """Train on the stored PRs, save the model under ``uri`` and return each epoch's loss."""
+    _, vocab, sparse = training_data(feature_rows(Tables(spark, tables_dir).store()))
+    input_dim = len(COUNT_FIELDS) + len(vocab.terms)
+    state = train_vectors(sparse, input_dim, seed)
+    model_store.save_model(spark, Model(version="trained", input_dim=input_dim, hidden_dim=HIDDEN_DIM, params=state.params(),
+                                        terms=vocab.terms, idf=vocab.idf), uri)
+    return state.losses
 
 
 def autoencoder_train_resume(spark: SparkSession, tables_dir: str, stop_after: int = 4,
@@ -259,7 +277,7 @@ def _loss_frame(spark: SparkSession, losses: list[float]) -> DataFrame:
 def train_detector(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Preprocess the stored PRs into a run, train on it, and return its scored rows."""
     root = new_work_dir(spark, "detector")
-    run_id, _ = preprocess(spark, Tables(spark, tables_dir).store(), root, "detector_features")
+    run_id = preprocess(spark, Tables(spark, tables_dir).store(), root, "detector_features").run_id
     trained = train_job(spark, root, run_id, seed=seed)
     return trained.scores.select("pr_id", "reconstruction_error", "prediction", "label")
 
@@ -270,7 +288,7 @@ def retrain_and_score_feed(spark: SparkSession, tables_dir: str, seed: int = SEE
 
     t = Tables(spark, tables_dir)
     root = new_work_dir(spark, "retrain")
-    run_id, _ = preprocess(spark, t.store(), root, "retrain_features")
+    run_id = preprocess(spark, t.store(), root, "retrain_features").run_id
     trained = train_job(spark, root, run_id, seed=seed)
     model = model_store.load_model(spark, trained.uri)
     newest = versions.newest_versions(versions.incoming_records(t.raw_prs()))

@@ -6,7 +6,10 @@ go straight from the executors to ``<root>/preprocess-runs/<run_id>/``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from prwatch.functions.records import OVERSIZED_LINES, fill_defaults, size_label
@@ -15,9 +18,17 @@ from prwatch.session import new_work_dir
 from prwatch.sources import feature_runs
 from prwatch.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 FEATURE_COLUMNS = (*COUNT_FIELDS, "author_association", "labels", "title", "body")
 
 
+class FeatureRun(NamedTuple):
+    run_id: str
+    path: str
+    documents: int
+
+
 class EmptyCollection(RuntimeError):
     """The collection holds no document, so no feature run is written."""
 
@@ -29,22 +40,26 @@ def feature_rows(store: DataFrame, threshold: int = OVERSIZED_LINES, keep: tuple
 
 
 def preprocess(spark: SparkSession, store: DataFrame, root: str, run_id: str | None = None,
-               threshold: int = OVERSIZED_LINES) -> tuple[str, str]:
-    """Write the feature run of ``store``; return ``(run_id, path)``.
+               threshold: int = OVERSIZED_LINES) -> FeatureRun:
+    """Write the feature run of ``store`` and count its documents on the way.
 
     An empty collection raises before anything is written.
     """
     if store.isEmpty():
         raise EmptyCollection("the stored collection is empty; no feature run written")
     run_id = feature_runs.run_id_or_now(spark, run_id)
-    path = feature_runs.write_run(feature_rows(store, threshold), root, run_id)
-    return run_id, path
+    seen = Observation()
+    rows = feature_rows(store, threshold).observe(seen, F.count(F.lit(1)).alias("documents"))
+    path = feature_runs.write_run(rows, root, run_id)
+    run = FeatureRun(run_id, path, seen.get["documents"])
+    log.info("feature run %s: %d documents loaded", run.run_id, run.documents)
+    return run
 
 
 def preprocess_features(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Write the stored collection as a feature run and return the rows read back."""
     root = new_work_dir(spark, "features")
-    run_id, _ = preprocess(spark, Tables(spark, tables_dir).store(), root, run_id)
+    run_id = preprocess(spark, Tables(spark, tables_dir).store(), root, run_id).run_id
     return feature_runs.read_run(spark, root, run_id)
 
 
@@ -60,5 +75,5 @@ def feature_run_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_run_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read a written run back by id, through the ``*.parquet`` filter."""
     root = new_work_dir(spark, "features")
-    run_id, _ = preprocess(spark, Tables(spark, tables_dir).store(), root)
+    run_id = preprocess(spark, Tables(spark, tables_dir).store(), root).run_id
     return feature_runs.read_run(spark, root, run_id)

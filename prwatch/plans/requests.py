@@ -1,13 +1,14 @@
 """Batch jobs over the score-request log: parse, answer, count and compare models.
 
 Each request id is answered once: rows equal in ``request_id`` are copies of
-one request, so a hash aggregate (combined map-side) keeps one row per id
+one request, so an aggregate (combined map-side) keeps one row per id
 before any parsing or scoring. The model is loaded once per job on the
 driver from its bounded tables and shipped to the tasks as one broadcast.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +18,15 @@ from prwatch.operators import serving
 from prwatch.operators.model import Model, ModelNotLoaded, load_version
 from prwatch.operators.vectors import score_dense_lists
 from prwatch.session import new_work_dir
+from prwatch.sources import model_store
 from prwatch.sources.tables import Tables
 
 
 def model_or_none(t: Tables, stage: str = "production") -> Model | None:
-    """The model of ``stage``, or None when it cannot be loaded (answers then say so)."""
+    """The model of ``stage``, or None when it or its tables cannot be loaded (answers then say so)."""
     try:
         return load_version(t.model_versions(), t.model_terms(), t.model_layers(), stage=stage)
-    except ModelNotLoaded:
+    except (ModelNotLoaded, AnalysisException):
         return None
 
 
@@ -53,6 +55,24 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(out).select("request_id", "status", "reconstruction_error", "error")
 
 
+def serve_from_model_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the log with a model loaded from a URI, and from a URI where none was saved.
+
+    This is how the scoring service starts. Without a model every request gets
+    status 500 and ``No model loaded``; the job itself goes on.
+    """
+    t = Tables(spark, tables_dir)
+    root = new_work_dir(spark, "served-models")
+    saved = load_version(t.model_versions(), t.model_terms(), t.model_layers())
+    model_store.save_model(spark, saved, f"{root}/saved")
+    requests = first_requests(t.score_requests())
+    saved_answers, missing_answers = (
+        serving.answer(requests, model_store.try_load_model(spark, f"{root}/{source}"))
+        .select(F.lit(source).alias("source"), "request_id", "status", "reconstruction_error", "error")
+        for source in ("saved", "missing"))
+    return saved_answers.union(missing_answers)
+
+
 def request_statuses(t: Tables) -> DataFrame:
     """``request_id, received_at, status`` of every distinct request.
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +56,10 @@ def load_model(spark: SparkSession, uri: str, version: str | None = None) -> Mod
 
 
 def try_load_model(spark: SparkSession, uri: str) -> Model | None:
-    """The model under ``uri``, or None when it cannot be loaded (scoring then answers 500)."""
+    """The model under ``uri``, or None when it is missing, incomplete or unreadable (scoring then answers 500)."""
     try:
         return load_model(spark, uri)
-    except ModelNotLoaded:
+    except (ModelNotLoaded, AnalysisException, Py4JJavaError, SparkRuntimeException):
         return None
 
 

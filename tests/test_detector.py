@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from prwatch.functions.text import tokenize
 from prwatch.operators import metrics
 from prwatch.plans import detector, text
+from prwatch.sources import model_store
 
 
 def numpy_errors(store: pd.DataFrame, tables_dir: str) -> dict[str, float]:
@@ -120,14 +121,35 @@ def test_roc_points_match_brute_force(spark):
         assert got[float(s)] == pytest.approx((tp / 3, fp / 7))
 
 
-def test_exact_auc_stays_exact_with_finer_buckets(spark, monkeypatch):
-    monkeypatch.setattr(metrics, "ROWS_PER_BUCKET", 1)
-    rows = [(float((i * 37) % 601) / 7.0, (i * 13) % 5 == 0) for i in range(2000)]
-    rows = [(s, int(y)) for s, y in rows]
-    scored = spark.createDataFrame(rows, "reconstruction_error double, label int")
-    assert len(metrics.score_boundaries(scored.select("reconstruction_error").distinct(),
-                                        "reconstruction_error")) > metrics.AUC_BUCKETS + 1
-    assert metrics.exact_auc(scored).first()["auc"] == pytest.approx(brute_force_auc(rows), abs=1e-12)
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_exact_auc_does_not_depend_on_partitions(spark, partitions):
+    rows = [(float((i * 37) % 601) / 7.0, int((i * 13) % 5 == 0)) for i in range(2000)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        auc = metrics.exact_auc(spark.createDataFrame(rows, "reconstruction_error double, label int")).first()["auc"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert auc == pytest.approx(brute_force_auc(rows), abs=1e-12)
+
+
+def test_repo_baselines_match_numpy(spark):
+    tables_dir = data_dir("sf0.001")
+    store = pd.read_parquet(os.path.join(tables_dir, "pr_store.parquet"))
+    errors = store["doc_oid"].map(numpy_errors(store, tables_dir)).groupby(store["repo_name"])
+    got = {r["repo_name"]: r for r in detector.repo_error_baseline(spark, tables_dir).collect()}
+    assert set(got) == set(errors.groups)
+    for repo, e in errors:
+        assert got[repo]["documents"] == len(e)
+        assert got[repo]["mean_error"] == pytest.approx(e.mean())
+        assert got[repo]["threshold"] == pytest.approx(e.mean() + 2 * e.std(ddof=0))
+
+
+def test_trained_weights_can_be_loaded(spark, tmp_path):
+    losses = detector.train_and_save(spark, data_dir("sf0.001"), str(tmp_path / "model"))
+    model = model_store.load_model(spark, str(tmp_path / "model"))
+    assert len(losses) == 10
+    assert model.input_dim == len(model.terms) + 5 == model.params[0][0].shape[1]
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
