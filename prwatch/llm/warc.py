@@ -98,7 +98,7 @@ def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
                 with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
                     yield from words.batched(_records(stream), RECORDS)
 
-    return files.repartition(max(1, min(files.count(), 10_000))).mapInArrow(read, RECORDS_DDL)
+    return files.repartitionByRange(max(1, min(files.count(), 10_000)), "name").mapInArrow(read, RECORDS_DDL)
 
 
 def _store(out_dir: str) -> tuple[fs.FileSystem, str]:
