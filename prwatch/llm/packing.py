@@ -9,11 +9,13 @@ pads one sequence at most.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 from prwatch.llm import words
@@ -23,6 +25,9 @@ GROUP_DOCUMENTS = 2048
 END_ID = 1
 ID_BYTES = 4
 CACHE_WORDS = 1_000_000
+#: ASCII and Latin-1 letters, which normalisation leaves alone and lower-casing maps one to one; no "<", which opens special tokens.
+PLAIN_WORD = regex.compile("[!-;=-~À-ÖØ-öø-ÿ]+").fullmatch
+LOWER_CASING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -62,15 +67,51 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_str(vocabulary)
+        pattern = _split_pattern(json.loads(vocabulary))
+        self.pieces = _PieceIds(self.encoder.model) if pattern else None
+        self.split = regex.compile(pattern).findall if pattern else None
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = pack_ids(self.encoder.encode(word.decode("utf-8"), add_special_tokens=False).ids)
+        text = word.decode("utf-8")
+        if self.pieces is not None and PLAIN_WORD(text):
+            ids = b"".join(map(self.pieces.__getitem__, self.split(text.lower())))
+        else:
+            ids = pack_ids(self.encoder.encode(text, add_special_tokens=False).ids)
         if len(self) >= CACHE_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
 
+class _PieceIds(dict):
+    """Token ids by lower-case piece of a word. Words differ more than their pieces, which lack case and punctuation."""
+
+    def __init__(self, model):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.model, as_bytes = model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_marks = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = pack_ids([t.id for t in self.model.tokenize(piece.translate(self.byte_marks))])
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
+def _split_pattern(description: dict) -> str | None:
+    """The pattern of a word's pieces if the tokenizer lower-cases, splits by a pattern and encodes bytes, else None."""
+    splits = (description.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    usual = (
+        (description.get("normalizer") or {}).get("normalizers") == LOWER_CASING
+        and [s.get("type") for s in splits] == ["Split", "ByteLevel"]
+        and (splits[0]["behavior"], splits[0]["invert"]) == ("Removed", True)
+        and not (splits[1]["add_prefix_space"] or splits[1]["use_regex"])
+        and all("<" in t["content"] for t in description.get("added_tokens") or []))
+    return splits[0]["pattern"].get("Regex") if usual else None
+
+
 def _tokenised(batches: Iterator[pa.RecordBatch], shared: dict) -> Iterator[tuple[int, int | None, bytes]]:
     """Group, id and token ids of each document."""
     if "ids" not in shared:
