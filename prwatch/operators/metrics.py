@@ -136,6 +136,14 @@ def exact_auc(scored: DataFrame, score: str = "reconstruction_error", label: str
     return agg.select(*by, "positives", "negatives", auc.alias("auc"))
 
 
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``[by...], median`` of the non-null values; the mean of the two middle ones for an even number."""
+    counts = score_counts(df.filter(F.col(value).isNotNull()).withColumn("_each", F.lit(1)), value, "_each", by)
+    at = lambda rank: F.max(F.when((F.col("pos_below") <= rank) & (rank < F.col("pos_below") + F.col("pos")), F.col(value)))
+    middle = at(F.floor((F.col("positives") - 1) / 2)) + at(F.floor(F.col("positives") / 2))
+    return (counts.groupBy(*by) if by else counts).agg((middle / 2).alias("median"))
+
+
 def roc_points(scored: DataFrame, score: str = "reconstruction_error", label: str = "label") -> DataFrame:
     """One row per distinct score s: ``threshold = s``, ``tpr`` and ``fpr`` at score >= s."""
     counts = score_counts(scored, score, label)

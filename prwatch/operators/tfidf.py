@@ -3,7 +3,7 @@
 The vocabulary keeps the ``max_features`` terms with the highest total
 occurrence count (ties by term, ascending) and numbers them in code-point
 order; ``idf = ln((1 + N) / (1 + df)) + 1`` with N counting every document.
-Fitting is one ``explode`` plus a hash aggregate per term (combined
+Fitting is one ``explode`` plus an aggregate per term (combined
 map-side) and a top-k; only the k chosen terms reach the driver.
 """
 
@@ -30,12 +30,6 @@ class Vocabulary:
     doc_freq: list[int]
     term_count: list[int]
 
-    def frame(self, spark) -> DataFrame:
-        rows = [(t, i, int(c), int(d), float(w)) for i, (t, c, d, w)
-                in enumerate(zip(self.terms, self.term_count, self.doc_freq, self.idf))]
-        return spark.createDataFrame(
-            rows, "term string, term_index int, term_count bigint, doc_freq bigint, idf double")
-
 
 def with_tokens(docs: DataFrame) -> DataFrame:
     """Documents with the preprocessing fill applied and a ``tokens`` column."""
@@ -45,29 +39,27 @@ def with_tokens(docs: DataFrame) -> DataFrame:
 def term_stats(tokenized: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Per term: total occurrences and the number of documents containing it.
 
-    Occurrences come from the token list, document counts from its distinct
-    terms; both feed one aggregate per term, combined map-side. One extra
-    group with a null term counts the documents (``doc_freq``) and all token
-    occurrences (``term_count``), so totals need no second pass.
+    Each document gives one entry per token, one per distinct term and one
+    with a null term for itself, all exploded at once and combined map-side.
+    The null term's group thus has the number of documents (``doc_freq``) and
+    of all token occurrences (``term_count``), and texts are read once.
     """
-    occurrences = tokenized.select(F.explode(tokens).alias("term"), F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
-    documents = tokenized.select(F.explode(F.array_distinct(tokens)).alias("term"), F.lit(0).alias("_occ"),
-                                 F.lit(1).alias("_doc"))
-    totals = tokenized.select(F.lit(None).cast("string").alias("term"), F.size(tokens).alias("_occ"),
-                              F.lit(1).alias("_doc"))
-    return occurrences.unionByName(documents).unionByName(totals).groupBy("term").agg(
-        F.sum("_occ").cast("bigint").alias("term_count"),
-        F.sum("_doc").cast("bigint").alias("doc_freq"),
-    )
+    entry = lambda term, occurrences, documents: F.struct(
+        term.alias("term"), occurrences.cast("long").alias("occurrences"), F.lit(documents).cast("long").alias("documents"))
+    entries = F.concat(
+        F.transform(tokens, lambda t: entry(t, F.lit(1), 0)),
+        F.transform(F.array_distinct(tokens), lambda t: entry(t, F.lit(0), 1)),
+        F.array(entry(F.lit(None).cast("string"), F.size(tokens), 1)))
+    return tokenized.select(F.inline(entries)).groupBy("term").agg(
+        F.sum("occurrences").alias("term_count"), F.sum("documents").alias("doc_freq"))
 
 
 def _top_with_totals(stats: DataFrame, k: int) -> DataFrame:
     """The k terms with the highest count (ties by term), with the totals attached.
 
-    Both inputs are at most k + 1 rows, so the window over them is tiny.
+    The totals' row sorts first, so one pass finds all; the window runs over at most k + 1 rows.
     """
-    top = stats.filter(F.col("term").isNotNull()).orderBy(F.desc("term_count"), F.asc("term")).limit(k)
-    both = top.unionByName(stats.filter(F.col("term").isNull()))
+    both = stats.orderBy(F.col("term").isNotNull(), F.desc("term_count"), F.asc("term")).limit(k + 1)
     everything = Window.partitionBy()
     return (both.withColumn("_n_docs", F.max(F.when(F.col("term").isNull(), F.col("doc_freq"))).over(everything))
             .withColumn("_n_tokens", F.max(F.when(F.col("term").isNull(), F.col("term_count"))).over(everything))
@@ -109,12 +101,11 @@ def feature_vector_long(tokenized: DataFrame, terms, idf, key: str = "doc_oid")
     Values are rounded to single precision.
     """
     sparse = tfidf_sparse(tokenized, terms, idf, keep=[key, *COUNT_FIELDS])
-    counts = F.posexplode(F.array(*[F.col(c).cast("double") for c in COUNT_FIELDS]))
-    count_rows = sparse.select(key, counts.alias("position", "value"))
-    text_rows = sparse.select(key, F.explode(F.arrays_zip("term_index", "weight")).alias("p")).select(
-        key, (F.col("p.term_index") + len(COUNT_FIELDS)).alias("position"), F.col("p.weight").alias("value"))
-    both = count_rows.unionByName(text_rows)
-    return both.select(key, F.col("position").cast("int"), F.col("value").cast("float"))
+    entry = lambda position, value: F.struct(position.cast("int").alias("position"), value.cast("float").alias("value"))
+    entries = F.concat(
+        F.array(*[entry(F.lit(i), F.col(c)) for i, c in enumerate(COUNT_FIELDS)]),
+        F.transform(F.arrays_zip("term_index", "weight"), lambda p: entry(p["term_index"] + len(COUNT_FIELDS), p["weight"])))
+    return sparse.select(key, F.inline(entries))
 
 
 def vocabulary_coverage(tokenized: DataFrame, terms: DataFrame, by: str = "repo_name") -> DataFrame:

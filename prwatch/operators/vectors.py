@@ -20,7 +20,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prwatch.operators.model import COUNT_WIDTH, Model
@@ -28,6 +29,9 @@ from prwatch.operators.network import reconstruct, row_errors
 from prwatch.schemas import COUNT_FIELDS
 
 CHUNK_ROWS = 2048
+# Outputs with one list of numbers per row.
+LIST_OUTPUTS = ("code", "reconstruction", "error_shares")
+
 
 def sparse_tfidf(tokens: pa.Array, term_set: pa.Array, idf: np.ndarray):
     """COO triples (row, term_index, weight) of a batch of token lists.
@@ -137,31 +141,38 @@ def _score_schema(df: DataFrame, keep: Sequence[str], outputs: Sequence[str]) ->
     fields = _out_fields(df, keep)
     if "reconstruction_error" in outputs:
         fields.append(T.StructField("reconstruction_error", T.DoubleType()))
-    if "code" in outputs:
-        fields.append(T.StructField("code", T.ArrayType(T.DoubleType())))
-    if "reconstruction" in outputs:
-        fields.append(T.StructField("reconstruction", T.ArrayType(T.DoubleType())))
+    fields += [T.StructField(name, T.ArrayType(T.DoubleType())) for name in LIST_OUTPUTS if name in outputs]
     return T.StructType(fields)
 
 
 def _emit(batch: pa.RecordBatch, keep, outputs, params, x: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
     cols = [batch.column(batch.schema.get_field_index(k)) for k in keep]
     n = x.shape[0]
-    code = recon = None
-    if "code" in outputs or "reconstruction" in outputs:
-        code, recon = reconstruct(params, x)
+    lists = {}
+    if set(LIST_OUTPUTS) & set(outputs):
+        lists["code"], lists["reconstruction"] = reconstruct(params, x)
+        squares = (lists["reconstruction"] - x) ** 2
+        lists["error_shares"] = _error_shares(squares)
         if "reconstruction_error" in outputs:
-            diff = recon - x
-            cols.append(pa.array(np.einsum("ij,ij->i", diff, diff) / x.shape[1], type=pa.float64()))
+            cols.append(pa.array(squares.sum(axis=1) / x.shape[1], type=pa.float64()))
     elif "reconstruction_error" in outputs:
         cols.append(pa.array(row_errors(params, x) if n else np.zeros(0), type=pa.float64()))
-    for name, mat in (("code", code), ("reconstruction", recon)):
-        if name in outputs:
-            offsets = pa.array(np.arange(0, (n + 1) * mat.shape[1], mat.shape[1], dtype=np.int32))
-            cols.append(pa.ListArray.from_arrays(offsets, pa.array(mat.ravel(), type=pa.float64())))
+    cols += [_list_column(lists[name]) for name in LIST_OUTPUTS if name in outputs]
     return pa.RecordBatch.from_arrays(cols, schema=schema)
 
 
+def _error_shares(squares: np.ndarray) -> np.ndarray:
+    """Each count's share of a row's squared error, then that of all terms together (all 0 without any error)."""
+    parts = np.column_stack([squares[:, :COUNT_WIDTH], squares[:, COUNT_WIDTH:].sum(axis=1)])
+    total = parts.sum(axis=1, keepdims=True)
+    return np.divide(parts, total, out=np.zeros_like(parts), where=total > 0)
+
+
+def _list_column(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(rows.ravel(), type=pa.float64()))
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, CHUNK_ROWS):
         yield batch.slice(start, CHUNK_ROWS)
@@ -173,7 +184,8 @@ def score_tokens(df: DataFrame, model: Model, keep: Sequence[str], tokens: str =
     """Vectorise rows from their tokens and counts with ``model``'s vocabulary, then run the network.
 
     One map-only pass: no shuffle, whatever the data size. ``outputs`` picks
-    any of ``reconstruction_error``, ``code`` and ``reconstruction``.
+    any of ``reconstruction_error``, ``code``, ``reconstruction`` and
+    ``error_shares`` (the counts' shares of the error, then the text's).
     """
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast(_model_payload(model))
@@ -200,9 +212,7 @@ def _arrow_schema(batch: pa.RecordBatch, keep, outputs) -> pa.Schema:
     fields = [batch.schema.field(k) for k in keep]
     if "reconstruction_error" in outputs:
         fields.append(pa.field("reconstruction_error", pa.float64()))
-    for name in ("code", "reconstruction"):
-        if name in outputs:
-            fields.append(pa.field(name, pa.list_(pa.float64())))
+    fields += [pa.field(name, pa.list_(pa.float64())) for name in LIST_OUTPUTS if name in outputs]
     return pa.schema(fields)
 
 
@@ -253,3 +263,73 @@ def score_sparse(df: DataFrame, model: Model, keep: Sequence[str], counts: Seque
 
     columns = dict.fromkeys([*keep, *counts, "term_index", "weight"])
     return df.select(*columns).mapInArrow(run, _score_schema(df, keep, outputs))
+
+
+def _inputs(batch: pa.RecordBatch, state: dict, features: str | None, counts: Sequence[str]) -> np.ndarray:
+    """Dense rows of a batch: its ``features`` lists in single precision if named, else vectors of its tokens."""
+    if features:
+        flat = pc.list_flatten(batch.column(features)).to_numpy(zero_copy_only=False)
+        return flat.astype(np.float32).astype(np.float64).reshape(-1, state["width"])
+    r, c, w = sparse_tfidf(batch.column("tokens"), state["term_set"], state["idf"])
+    return _dense_from_sparse(_counts_matrix(batch, counts), r, c, w, state["width"], f32=False)
+
+
+def _usable(batches: Iterator[pa.RecordBatch], features: str | None) -> Iterator[pa.RecordBatch]:
+    """Chunks of the batches, without rows whose ``features`` list is null."""
+    for big in batches:
+        for batch in _chunks(big):
+            yield batch.filter(pc.is_valid(batch.column(features))) if features else batch
+
+
+def errors_by_model(df: DataFrame, models: Sequence[Model], keep: Sequence[str], features: str | None = None,
+                    counts: Sequence[str] = COUNT_FIELDS) -> DataFrame:
+    """``keep...`` and ``errors``: each row's reconstruction error under every one of ``models``, in one pass.
+
+    Vectors are built from ``tokens`` and ``counts`` with each model's own
+    vocabulary, or taken from the lists in ``features``; those must have the
+    models' width, and rows whose list is null are left out.
+    """
+    bc = df.sparkSession.sparkContext.broadcast([_model_payload(m) for m in models])
+    keep = list(keep)
+    schema = T.StructType([*_out_fields(df, keep), T.StructField("errors", T.ArrayType(T.DoubleType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states = [_prepare(payload) for payload in bc.value]
+        for batch in _usable(batches, features):
+            errors = np.column_stack([row_errors(s["params"], _inputs(batch, s, features, counts)) for s in states])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), _list_column(errors)], names=[*keep, "errors"])
+
+    columns = [features] if features else ["tokens", *counts]
+    return df.select(*dict.fromkeys([*keep, *columns])).mapInArrow(run, schema)
+
+
+def position_moments(df: DataFrame, model: Model, features: str | None = None,
+                     counts: Sequence[str] = COUNT_FIELDS) -> DataFrame:
+    """``position, mean, std`` (population) of every vector position over all rows, zeros included.
+
+    Rows are read as in :func:`errors_by_model`. Each task sends one row per
+    position; without any vector the result is empty.
+    """
+    bc = df.sparkSession.sparkContext.broadcast(_model_payload(model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = _prepare(bc.value)
+        seen, mean, squares = 0, np.zeros(state["width"]), np.zeros(state["width"])
+        for batch in _usable(batches, features):
+            x = _inputs(batch, state, features, counts)
+            if not len(x):
+                continue
+            centre, total = x.mean(axis=0), seen + len(x)
+            squares += ((x - centre) ** 2).sum(axis=0) + (centre - mean) ** 2 * (seen * len(x) / total)
+            mean += (centre - mean) * (len(x) / total)
+            seen = total
+        if seen:
+            yield pa.RecordBatch.from_pydict({"position": pa.array(np.arange(len(mean), dtype=np.int32)),
+                                              "n": pa.array(np.full(len(mean), seen)), "mean": mean, "squares": squares})
+
+    columns = [features] if features else ["tokens", *counts]
+    parts = df.select(*columns).mapInArrow(run, "position int, n long, mean double, squares double")
+    same = Window.partitionBy("position")
+    parts = parts.withColumn("centre", F.sum(F.col("n") * F.col("mean")).over(same) / F.sum("n").over(same))
+    spread = F.col("squares") + F.col("n") * (F.col("mean") - F.col("centre")) ** 2
+    return parts.groupBy("position").agg(F.first("centre").alias("mean"), F.sqrt(F.sum(spread) / F.sum("n")).alias("std"))

@@ -11,7 +11,7 @@ smallest ``doc_oid`` for that key:
 * stored version equal or newer: skip, even when other fields differ.
 
 Nothing is ever deleted, and merging the result with the same feed again
-changes nothing. Every step is a hash aggregate or a join on ``pr_id``, so
+changes nothing. Every step is an aggregate or a join on ``pr_id``, so
 the work spreads over the key space; no PR has enough versions to skew it.
 """
 
@@ -62,7 +62,7 @@ def _newest_order() -> Column:
 def newest_versions(records: DataFrame) -> DataFrame:
     """One flattened record per ``pr_id``: the winner of its versions.
 
-    Implemented as a hash aggregate with ``max_by``, which combines map-side,
+    An aggregate with ``max_by``, which combines map-side,
     so repeated deliveries of a version cost no shuffle volume.
     """
     cols = list(RECORD_FIELDS) + ["fetched_at"]

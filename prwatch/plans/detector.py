@@ -213,9 +213,9 @@ def train_vectors(sparse: DataFrame, input_dim: int, seed: int = SEED, epochs: i
                                  state_dir=state_dir, stop_after=stop_after)
 
 
-def train_on_features(spark: SparkSession, features: DataFrame, preprocess_run_id: str | None,
-                      run_id: str, work_dir: str, seed: int = SEED) -> TrainedDetector:
-    """Fit, train, score, flag, evaluate, log and save a detector on feature rows."""
+def fit_detector(features: DataFrame, run_id: str, preprocess_run_id: str | None = None,
+                 seed: int = SEED) -> tuple[Model, DataFrame, list[float]]:
+    """Fit a detector with its threshold on feature rows: the model, the rows' errors and each epoch's loss."""
     tokenized, vocab, _ = training_data(features)
     sparse = _materialise(tfidf_sparse(tokenized, vocab.terms, vocab.idf, keep=["pr_id", *COUNT_FIELDS, "label"]))
     input_dim = len(COUNT_FIELDS) + len(vocab.terms)
@@ -224,12 +224,16 @@ def train_on_features(spark: SparkSession, features: DataFrame, preprocess_run_i
                   terms=vocab.terms, idf=vocab.idf, preprocess_run_id=preprocess_run_id, stage="candidate")
     scores = _materialise(score_sparse(sparse, model, keep=["pr_id", "label"]))
     model.threshold = metrics.threshold_value(scores)
-    flagged = with_flags(scores, model.threshold)
-    summary = metrics.evaluation(flagged).select("f1", "auc")
-    run = model_store.metrics_record(summary, run_id, preprocess_run_id, input_dim)
-    model_store.append_run(run, f"{work_dir}/runs")
+    return model, scores, state.losses
+
+
+def train_on_features(spark: SparkSession, features: DataFrame, preprocess_run_id: str | None,
+                      run_id: str, work_dir: str, seed: int = SEED) -> TrainedDetector:
+    """Fit, flag, evaluate, log and save a detector on feature rows."""
+    model, scores, losses = fit_detector(features, run_id, preprocess_run_id, seed)
+    model_store.append_run(evaluate_model(scores, model, run_id), f"{work_dir}/runs")
     uri = model_store.save_model(spark, model, f"{work_dir}/models/{run_id}")
-    return TrainedDetector(model, flagged, spark.read.parquet(f"{work_dir}/runs"), state.losses, uri)
+    return TrainedDetector(model, with_flags(scores, model.threshold), spark.read.parquet(f"{work_dir}/runs"), losses, uri)
 
 
 def train_job(spark: SparkSession, root: str, preprocess_run_id: str, run_id: str | None = None,

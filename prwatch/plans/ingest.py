@@ -25,40 +25,38 @@ from prwatch.sources.tables import Tables
 @dataclass
 class SyncResult:
     collection: DataFrame
+    changes: DataFrame
     counts: DataFrame
     rejects: DataFrame
     snapshot: str
 
 
-def sync_frames(repositories: DataFrame, raw: DataFrame, store: DataFrame,
-                k: int = repos.TOP_K, min_stars: int = repos.MIN_STARS):
-    """The lazy plans of one sync: (collection, counts, rejects, classified winners)."""
-    top = repos.top_repos(repositories, k, min_stars)
-    feed = repos.top_repo_prs(top, raw).drop("rank")
-    accepted, rejects = versions.split_rejects(feed)
-    records = flatten(accepted)
-    classified = versions.classify(versions.newest_versions(records), store)
-    collection = versions.apply_changes(store, classified)
-    counts = versions.repo_pr_counts(top, feed, classified)
-    return collection, counts, rejects, classified
-
-
-def sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> SyncResult:
-    """Run the sync over the tables in ``tables_dir`` and write its three outputs.
+def sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None, store: DataFrame | None = None) -> SyncResult:
+    """Sync the feed in ``tables_dir`` into ``store`` (the stored collection there by default) and write the outputs.
 
-    The collection snapshot, the rejects and the counts go under
-    ``out_dir`` (a new folder under the checkpoint root by default).
+    The collection snapshot, the inserted and updated records, the rejects and
+    the counts go under ``out_dir`` (a new folder under the checkpoint root by
+    default). The changes are written first, and the collection and the counts
+    follow from them, so the feed is reduced to its winners once.
     """
     t = Tables(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "ingest")
-    store = t.store()
-    collection, counts, rejects, _ = sync_frames(t.repositories(), t.raw_prs(), store)
+    store = t.store() if store is None else store
+    top = repos.top_repos(t.repositories())
+    feed = repos.top_repo_prs(top, t.raw_prs()).drop("rank")
+    accepted, rejects = versions.split_rejects(feed)
+    classified = versions.classify(versions.newest_versions(flatten(accepted)), store)
+    changes = _written(classified.filter(F.col("outcome") != versions.SKIP), f"{out_dir}/changes")
     snapshots = SnapshotTable(spark, f"{out_dir}/collection")
-    version = snapshots.write(collection)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
-    return SyncResult(snapshots.read(version), spark.read.parquet(f"{out_dir}/counts"),
-                      spark.read.parquet(f"{out_dir}/rejects"), snapshots.path_of(version))
+    version = snapshots.write(versions.apply_changes(store, changes))
+    return SyncResult(snapshots.read(version), changes,
+                      _written(versions.repo_pr_counts(top, feed, changes), f"{out_dir}/counts"),
+                      _written(rejects, f"{out_dir}/rejects"), snapshots.path_of(version))
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.parquet(path)
 
 
 def ingest_sync(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def feature_rows(store: DataFrame, threshold: int = OVERSIZED_LINES, keep: tuple
 
 
 def preprocess(spark: SparkSession, store: DataFrame, root: str, run_id: str | None = None,
-               threshold: int = OVERSIZED_LINES) -> FeatureRun:
-    """Write the feature run of ``store`` and count its documents on the way.
+               threshold: int = OVERSIZED_LINES, keep: tuple[str, ...] = ("pr_id",)) -> FeatureRun:
+    """Write the feature run of ``store``, with the key columns ``keep``, and count its documents on the way.
 
     An empty collection raises before anything is written.
     """
@@ -49,7 +49,7 @@ def preprocess(spark: SparkSession, store: DataFrame, root: str, run_id: str | N
         raise EmptyCollection("the stored collection is empty; no feature run written")
     run_id = feature_runs.run_id_or_now(spark, run_id)
     seen = Observation()
-    rows = feature_rows(store, threshold).observe(seen, F.count(F.lit(1)).alias("documents"))
+    rows = feature_rows(store, threshold, keep).observe(seen, F.count(F.lit(1)).alias("documents"))
     path = feature_runs.write_run(rows, root, run_id)
     run = FeatureRun(run_id, path, seen.get["documents"])
     log.info("feature run %s: %d documents loaded", run.run_id, run.documents)

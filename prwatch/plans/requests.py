@@ -16,7 +16,7 @@ from prwatch.functions.records import instant_to_utc_ntz
 from prwatch.functions.requests import parse_requests
 from prwatch.operators import serving
 from prwatch.operators.model import Model, ModelNotLoaded, load_version
-from prwatch.operators.vectors import score_dense_lists
+from prwatch.operators.vectors import errors_by_model
 from prwatch.session import new_work_dir
 from prwatch.sources import model_store
 from prwatch.sources.tables import Tables
@@ -73,6 +73,12 @@ def serve_from_model_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_answers.union(missing_answers)
 
 
+def served_vectors(t: Tables, model: Model) -> DataFrame:
+    """``request_id, features`` of every distinct request; the list is null where the service answers with an error."""
+    checked = serving.checked_requests(first_requests(t.score_requests()), model)
+    return checked.select("request_id", F.when(F.col("status").isNull(), F.col("features")).alias("features"))
+
+
 def request_statuses(t: Tables) -> DataFrame:
     """``request_id, received_at, status`` of every distinct request.
 
@@ -107,19 +113,13 @@ def model_version_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     production, staging = model_or_none(t, "production"), model_or_none(t, "staging")
     if production is None or staging is None:
         raise ModelNotLoaded("both a production and a staging model are needed for a comparison")
-    parsed = parse_requests(first_requests(t.score_requests()))
-    valid = parsed.filter(F.col("status").isNull() & (F.size("features") == production.input_dim))
     if staging.input_dim != production.input_dim:
         raise ModelNotLoaded("the production and staging models have different input widths")
-    both = score_dense_lists(valid, production, keep=["request_id", "features"]).withColumnRenamed(
-        "reconstruction_error", "error_production")
-    both = score_dense_lists(both, staging, keep=["request_id", "error_production"]).withColumnRenamed(
-        "reconstruction_error", "error_staging")
-    return both.select(
-        "request_id", "error_production", "error_staging",
-        (F.col("error_production") > F.lit(production.threshold)).cast("int").alias("flag_production"),
-        (F.col("error_staging") > F.lit(staging.threshold)).cast("int").alias("flag_staging"),
-    )
+    both = errors_by_model(served_vectors(t, production), [production, staging], ["request_id"], features="features")
+    named = both.select("request_id", F.col("errors")[0].alias("error_production"), F.col("errors")[1].alias("error_staging"))
+    return named.withColumns({
+        "flag_production": (F.col("error_production") > F.lit(production.threshold)).cast("int"),
+        "flag_staging": (F.col("error_staging") > F.lit(staging.threshold)).cast("int")})
 
 
 # Reference SQL ------------------------------------------------------------------------------

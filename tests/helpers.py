@@ -58,10 +58,10 @@ def assert_same_rows(got: Counter, want: Counter) -> None:
         f"missing e.g. {list(missing)[:3]}, unexpected e.g. {list(extra)[:3]}")
 
 
-def production_model_arrays(tables_dir: str):
-    """Vocabulary index, idf and layer weights of the production model, read with pandas."""
+def model_arrays(tables_dir: str, stage: str = "production"):
+    """Vocabulary index, idf and layer weights of the model in ``stage``, read with pandas."""
     versions = pd.read_parquet(os.path.join(tables_dir, "model_versions.parquet"))
-    version = versions.loc[versions["stage"] == "production", "model_version"].iloc[0]
+    version = versions.loc[versions["stage"] == stage, "model_version"].iloc[0]
     terms = pd.read_parquet(os.path.join(tables_dir, "model_terms.parquet"))
     terms = terms[terms["model_version"] == version].sort_values("term_index")
     layers = pd.read_parquet(os.path.join(tables_dir, "model_layers.parquet"))
@@ -79,3 +79,42 @@ def python_tokens(title, body, labels, association) -> list[str]:
     names = " ".join(x for x in (labels if labels is not None else []) if x is not None)
     joined = " ".join([title or "", body or "", names, association or ""])
     return regex.findall(r"[\p{L}\p{N}_]{2,}", joined.lower())
+
+
+COUNTS = ("additions", "deletions", "changed_files", "assignees_count", "commits_count")
+
+
+def numpy_vectors(prs: pd.DataFrame, tables_dir: str, stage: str = "production") -> np.ndarray:
+    """The model input of each PR, computed one PR at a time."""
+    index, idf, _ = model_arrays(tables_dir, stage)
+    x = np.zeros((len(prs), len(COUNTS) + len(idf)))
+    for i, row in enumerate(prs.itertuples(index=False)):
+        x[i, :5] = [0 if pd.isna(getattr(row, c)) else getattr(row, c) for c in COUNTS]
+        tf = np.zeros(len(idf))
+        for tok in python_tokens(row.title, row.body, row.labels, row.author_association):
+            if tok in index:
+                tf[index[tok]] += 1
+        w = tf * idf
+        norm = np.sqrt((w * w).sum())
+        if norm > 0:
+            x[i, 5:] = w / norm
+    return x
+
+
+def numpy_squares(prs: pd.DataFrame, tables_dir: str, stage: str = "production") -> np.ndarray:
+    """Squared differences between each PR's vector and its reconstruction."""
+    x = h = numpy_vectors(prs, tables_dir, stage)
+    for i, (w, b) in enumerate(model_arrays(tables_dir, stage)[2]):
+        h = h @ w.T + b
+        if i < 3:
+            h = np.maximum(h, 0.0)
+    return (h - x) ** 2
+
+
+def numpy_errors(prs: pd.DataFrame, tables_dir: str, stage: str = "production") -> np.ndarray:
+    return numpy_squares(prs, tables_dir, stage).mean(axis=1)
+
+
+def threshold_of(tables_dir: str, stage: str = "production") -> float:
+    versions = pd.read_parquet(os.path.join(tables_dir, "model_versions.parquet")).set_index("stage")
+    return float(versions.loc[stage, "threshold"])

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from conftest import data_dir
-from helpers import production_model_arrays, python_tokens
+from helpers import numpy_errors, python_tokens
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,30 +18,6 @@ from prwatch.plans import detector, text
 from prwatch.sources import model_store
 
 
-def numpy_errors(store: pd.DataFrame, tables_dir: str) -> dict[str, float]:
-    index, idf, params = production_model_arrays(tables_dir)
-    counts = ["additions", "deletions", "changed_files", "assignees_count", "commits_count"]
-    out = {}
-    for row in store.itertuples(index=False):
-        x = np.zeros(5 + len(idf))
-        x[:5] = [0 if pd.isna(getattr(row, c)) else getattr(row, c) for c in counts]
-        tf = np.zeros(len(idf))
-        for tok in python_tokens(row.title, row.body, row.labels, row.author_association):
-            if tok in index:
-                tf[index[tok]] += 1
-        w = tf * idf
-        norm = np.sqrt((w * w).sum())
-        if norm > 0:
-            x[5:] = w / norm
-        h = x
-        for i, (wm, b) in enumerate(params):
-            h = wm @ h + b
-            if i < 3:
-                h = np.maximum(h, 0.0)
-        out[row.doc_oid] = float(np.mean((h - x) ** 2))
-    return out
-
-
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_tokens_follow_the_word_rule(spark, tables):
     tables_dir = data_dir(tables)
@@ -62,7 +38,7 @@ def test_token_examples(spark):
 def test_reconstruction_error_matches_numpy(spark, tables):
     tables_dir = data_dir(tables)
     store = pd.read_parquet(os.path.join(tables_dir, "pr_store.parquet"))
-    want = numpy_errors(store, tables_dir)
+    want = dict(zip(store["doc_oid"], numpy_errors(store, tables_dir)))
     got = {r["doc_oid"]: r["reconstruction_error"]
            for r in detector.reconstruction_error(spark, tables_dir).collect()}
     assert set(got) == set(want)

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from conftest import data_dir
-from helpers import production_model_arrays
+from helpers import model_arrays
 
 from prwatch.functions.requests import FLOAT32_OVERFLOW, parse_requests
 from prwatch.operators.model import ModelTooLarge, load_version
@@ -99,7 +99,7 @@ def test_each_branch_on_made_up_bodies(spark):
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_answers_match_numpy_scores(spark, tables):
     tables_dir = data_dir(tables)
-    _, idf, params = production_model_arrays(tables_dir)
+    _, idf, params = model_arrays(tables_dir)
     width = 5 + len(idf)
     log = pd.read_parquet(os.path.join(tables_dir, "score_requests.parquet"))
     first = log.sort_values("received_at").drop_duplicates("request_id")
@@ -129,7 +129,7 @@ def test_answers_match_numpy_scores(spark, tables):
 
 def python_statuses(tables_dir: str) -> pd.DataFrame:
     """Earliest copy of each request with the status the service gives it."""
-    _, idf, _ = production_model_arrays(tables_dir)
+    _, idf, _ = model_arrays(tables_dir)
     width = 5 + len(idf)
     log = pd.read_parquet(os.path.join(tables_dir, "score_requests.parquet"))
     first = log.sort_values("received_at").drop_duplicates("request_id").copy()

@@ -17,12 +17,10 @@ from prwatch.streaming import requests as request_stream
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_replaying_the_feed_changes_nothing(spark, tables):
-    t = Tables(spark, data_dir(tables))
-    first, _, _, _ = ingest.sync_frames(t.repositories(), t.raw_prs(), t.store())
-    first = first.cache()
-    again, _, _, classified = ingest.sync_frames(t.repositories(), t.raw_prs(), first)
-    assert classified.filter("outcome != 'skipped'").count() == 0
-    assert_same_rows(spark_rows(again), spark_rows(first))
+    first = ingest.sync(spark, data_dir(tables)).collection
+    again = ingest.sync(spark, data_dir(tables), store=first)
+    assert again.changes.count() == 0
+    assert_same_rows(spark_rows(again.collection), spark_rows(first))
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
