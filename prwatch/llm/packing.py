@@ -35,7 +35,7 @@ PIECES_DDL = "doc_id long, start long, length long, ids binary, doc_tokens long,
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence: int = SEQUENCE,
-                   group_documents: int = GROUP_DOCUMENTS, seed: int = 0) -> DataFrame:
+                   group_documents: int = GROUP_DOCUMENTS, seed: int = 0, cache_words: int = CACHE_WORDS) -> DataFrame:
     """Cut and pack all rows of ``docs`` (doc_id, text); returns one row per piece.
 
     ``ids`` holds the piece's token ids as little-endian 32-bit integers;
@@ -44,11 +44,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence:
     alone. Rows that repeat an id, or have none, are packed each for itself.
     Other columns are ignored. The tokenizer file is read on the driver and
     defaults to ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR; its
-    vocabulary must not join tokens across white space.
+    vocabulary must not join tokens across white space. A worker process keeps
+    the ids of up to ``cache_words`` words and as many pieces of words, about
+    300 MB for a million; fewer take less memory and more time, with equal results.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})
+        vocabulary = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read(), "cache_words": cache_words})
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     groups = docs.count() // group_documents + 1
     group = F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.lit(seed)), F.lit(groups))
@@ -63,12 +65,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence:
 class _WordIds(dict):
     """Token ids by word, encoded when first asked for. One worker process keeps it for all its tasks."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, most: int):
         from tokenizers import Tokenizer
 
-        self.encoder = Tokenizer.from_str(vocabulary)
+        self.encoder, self.most = Tokenizer.from_str(vocabulary), most
         pattern = _split_pattern(json.loads(vocabulary))
-        self.pieces = _PieceIds(self.encoder.model) if pattern else None
+        self.pieces = _PieceIds(self.encoder.model, most) if pattern else None
         self.split = regex.compile(pattern).findall if pattern else None
 
     def __missing__(self, word: bytes) -> bytes:
@@ -77,7 +79,7 @@ class _WordIds(dict):
             ids = b"".join(map(self.pieces.__getitem__, self.split(text.lower())))
         else:
             ids = pack_ids(self.encoder.encode(text, add_special_tokens=False).ids)
-        if len(self) >= CACHE_WORDS:
+        if len(self) >= self.most:
             self.clear()
         self[word] = ids
         return ids
@@ -86,15 +88,15 @@ class _WordIds(dict):
 class _PieceIds(dict):
     """Token ids by lower-case piece of a word. Words differ more than their pieces, which lack case and punctuation."""
 
-    def __init__(self, model):
+    def __init__(self, model, most: int):
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.model, as_bytes = model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model, self.most, as_bytes = model, most, ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_marks = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
     def __missing__(self, piece: str) -> bytes:
         ids = pack_ids([t.id for t in self.model.tokenize(piece.translate(self.byte_marks))])
-        if len(self) >= CACHE_WORDS:
+        if len(self) >= self.most:
             self.clear()
         self[piece] = ids
         return ids
@@ -116,7 +118,7 @@ def _tokenised(batches: Iterator[pa.RecordBatch], shared: dict) -> Iterator[tupl
     """Group, id and token ids of each document."""
     if "ids" not in shared:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        shared["ids"] = _WordIds(shared["vocabulary"])
+        shared["ids"] = _WordIds(shared["vocabulary"], shared["cache_words"])
     of_word, end = shared["ids"].__getitem__, pack_ids([END_ID])
     for group, doc_id, text in words.column_rows(batches):
         yield group, doc_id, b"".join([*map(of_word, words.words_of(text)), end])

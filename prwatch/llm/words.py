@@ -46,10 +46,11 @@ def hash_grams(hashes: np.ndarray, n: int, factor: int = GRAM_FACTORS[0]) -> np.
     return out
 
 
-def column_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as plain tuples, in column order."""
+def column_rows(batches: Iterator[pa.RecordBatch], at_once: int = 256) -> Iterator[tuple]:
+    """The rows of Arrow batches as plain tuples, in column order; only ``at_once`` rows are copied at a time."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        for start in range(0, batch.num_rows, at_once):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns), strict=True)
 
 
 def batched(rows: Iterator[tuple], schema: pa.Schema, max_rows: int = 4096,
