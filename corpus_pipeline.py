@@ -39,8 +39,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences."""
-    return packing.pack_documents(docs)
+    """Tokenise the documents and pack them into training sequences.
+
+    The stages before leave executors with less free memory, so fewer words are cached.
+    """
+    return packing.pack_documents(docs, cache_words=200_000)
 
 
 STAGES = [
