@@ -111,8 +111,8 @@ def numpy_squares(prs: pd.DataFrame, tables_dir: str, stage: str = "production")
     return (h - x) ** 2
 
 
-def numpy_errors(prs: pd.DataFrame, tables_dir: str, stage: str = "production") -> np.ndarray:
-    return numpy_squares(prs, tables_dir, stage).mean(axis=1)
+def numpy_errors(prs: pd.DataFrame, tables_dir: str, stage: str = "production") -> pd.Series:
+    return pd.Series(numpy_squares(prs, tables_dir, stage).mean(axis=1), index=prs.index)
 
 
 def threshold_of(tables_dir: str, stage: str = "production") -> float:

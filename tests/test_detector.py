@@ -112,7 +112,7 @@ def test_exact_auc_does_not_depend_on_partitions(spark, partitions):
 def test_repo_baselines_match_numpy(spark):
     tables_dir = data_dir("sf0.001")
     store = pd.read_parquet(os.path.join(tables_dir, "pr_store.parquet"))
-    errors = store["doc_oid"].map(numpy_errors(store, tables_dir)).groupby(store["repo_name"])
+    errors = numpy_errors(store, tables_dir).groupby(store["repo_name"])
     got = {r["repo_name"]: r for r in detector.repo_error_baseline(spark, tables_dir).collect()}
     assert set(got) == set(errors.groups)
     for repo, e in errors:
@@ -132,7 +132,7 @@ def test_trained_weights_can_be_loaded(spark, tmp_path):
 def test_metrics_by_repo_match_brute_force(spark, tables):
     tables_dir = data_dir(tables)
     store = pd.read_parquet(os.path.join(tables_dir, "pr_store.parquet"))
-    errors = numpy_errors(store, tables_dir)
+    errors = dict(zip(store["doc_oid"], numpy_errors(store, tables_dir)))
     scores = np.array([errors[d] for d in store["doc_oid"]])
     threshold = scores.mean() + 2 * scores.std()
     lines = store["additions"].fillna(0) + store["deletions"].fillna(0)
