@@ -112,20 +112,16 @@ def vocabulary_coverage(tokenized: DataFrame, terms: DataFrame, by: str = "repo_
     """Per group: token occurrences, those known to a vocabulary, and the known share.
 
     Token counts are aggregated per (group, term) first, so the join with the
-    (broadcast, bounded) vocabulary sees each distinct term once per group.
+    (broadcast, bounded) vocabulary sees each distinct term once per group. A
+    document without tokens gives a null term, which counts as none.
     """
-    per_term = (tokenized.select(by, F.explode("tokens").alias("term"))
-                .groupBy(by, "term").agg(F.count(F.lit(1)).alias("_n")))
+    per_term = (tokenized.select(by, F.explode_outer("tokens").alias("term"))
+                .groupBy(by, "term").agg(F.count("term").alias("_n")))
     vocab = F.broadcast(terms.select("term").distinct().withColumn("_known", F.lit(True)))
-    joined = per_term.join(vocab, "term", "left")
-    totals = tokenized.select(by).distinct()
-    agg = joined.groupBy(by).agg(
+    return per_term.join(vocab, "term", "left").groupBy(by).agg(
         F.sum("_n").alias("tokens"),
-        F.sum(F.when(F.col("_known"), F.col("_n")).otherwise(0)).alias("known"))
-    out = totals.join(agg, by, "left").select(
-        by, F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce("known", F.lit(0)).cast("bigint").alias("known"))
-    return out.withColumn("coverage", F.try_divide(F.col("known").cast("double"), F.col("tokens")))
+        F.sum(F.when(F.col("_known"), F.col("_n")).otherwise(0)).alias("known"),
+    ).withColumn("coverage", F.try_divide(F.col("known").cast("double"), F.col("tokens")))
 
 
 def approx_top_terms(tokenized: DataFrame, k: int = 200, min_share: float = 0.001) -> DataFrame:
@@ -142,13 +138,14 @@ def approx_top_terms(tokenized: DataFrame, k: int = 200, min_share: float = 0.00
         "term", F.col("term_count").alias("est_count"))
 
 
-def approx_distinct_terms(tokenized: DataFrame, by: str = "repo_name", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct tokens per group and overall (group null)."""
-    exploded = tokenized.select(by, F.explode("tokens").alias("term"))
-    per_group = exploded.groupBy(by).agg(F.approx_count_distinct("term", rsd).alias("est_distinct"))
-    overall = exploded.agg(F.approx_count_distinct("term", rsd).alias("est_distinct")).select(
-        F.lit(None).cast("string").alias(by), "est_distinct")
-    groups = tokenized.select(by).distinct()
-    per_group = groups.join(per_group, by, "left").select(
-        by, F.coalesce("est_distinct", F.lit(0)).alias("est_distinct"))
-    return per_group.unionByName(overall).select(by, F.col("est_distinct").cast("bigint"))
+def approx_distinct_terms(tokenized: DataFrame, by: str = "repo_name", log_buckets: int = 16) -> DataFrame:
+    """Estimates of the distinct tokens per group and, with a null group, of all documents.
+
+    The overall estimate merges the groups' sketches, so texts are tokenised
+    once. The standard error is about 0.4 % with 2^16 buckets; sketches of
+    small groups hold only their few entries.
+    """
+    sketches = (tokenized.select(by, F.explode_outer("tokens").alias("term")).groupBy(by)
+                .agg(F.hll_sketch_agg("term", log_buckets).alias("sketch")))
+    overall = sketches.agg(F.hll_union_agg("sketch").alias("sketch")).select(F.lit(None).cast("string").alias(by), "sketch")
+    return sketches.union(overall).select(by, F.hll_sketch_estimate("sketch").alias("est_distinct"))

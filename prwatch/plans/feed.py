@@ -125,11 +125,11 @@ def store_staleness_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.staleness_by_repo(t.raw_prs(), t.store())
 
 
-def approx_distinct_prs_per_repo(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct PR ids per repository."""
+def approx_distinct_prs_per_repo(spark: SparkSession, tables_dir: str, log_buckets: int = 16) -> DataFrame:
+    """Exact rows and an estimate of distinct PR ids per repository; small repositories have small sketches."""
     grouped = Tables(spark, tables_dir).raw_prs().groupBy("repo_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("id", rsd).alias("_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log_buckets)).alias("_est"))
     return grouped.select("repo_name", "rows", F.least(F.col("_est"), F.col("rows")).cast("bigint").alias("est_prs"))
 
 
