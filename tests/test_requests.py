@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from conftest import data_dir
-from helpers import model_arrays
+from helpers import model_arrays, threshold_of
 
 from prwatch.functions.requests import FLOAT32_OVERFLOW, parse_requests
 from prwatch.operators.model import ModelTooLarge, load_version
@@ -164,6 +164,38 @@ def test_daily_status_counts_match_the_log(spark):
     assert got == dict(want)
 
 
+def python_errors(tables_dir: str, stage: str) -> pd.Series:
+    """Error of each request that is answered with 200, by request id."""
+    first = python_statuses(tables_dir)
+    served = first[first["status"] == 200]
+    h = x = np.array([python_parse(p)[2] for p in served["payload"]], dtype=np.float32).astype(np.float64)
+    for i, (w, b) in enumerate(model_arrays(tables_dir, stage)[2]):
+        h = h @ w.T + b
+        h = np.maximum(h, 0.0) if i < 3 else h
+    return pd.Series(((h - x) ** 2).mean(axis=1), index=served["request_id"])
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_both_models_score_every_valid_request(spark, tables):
+    tables_dir = data_dir(tables)
+    rows = {r["request_id"]: r for r in requests.model_version_compare(spark, tables_dir).collect()}
+    for stage in ("production", "staging"):
+        want = python_errors(tables_dir, stage)
+        assert {k: r[f"error_{stage}"] for k, r in rows.items()} == pytest.approx(want.to_dict())
+        assert {k: r[f"flag_{stage}"] for k, r in rows.items()} == (want > threshold_of(tables_dir, stage)).astype(int).to_dict()
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_hourly_flag_rates_match_the_log(spark, tables):
+    tables_dir = data_dir(tables)
+    hours = python_statuses(tables_dir).set_index("request_id")["received_at"].dt.floor("h")
+    flagged = python_errors(tables_dir, "production") > threshold_of(tables_dir)
+    want = {hour.to_pydatetime(): (len(g), g.sum(), g.mean()) for hour, g in flagged.groupby(hours.loc[flagged.index])}
+    got = {r["hour_start"]: (r["scored"], r["flagged"], r["rate"])
+           for r in request_stream.flag_rate_hourly_stream(spark, tables_dir).collect()}
+    assert got == want
+
+
 def test_text_after_the_json_value_is_malformed(spark):
     good = '{"features": [1, true]}'
     bodies = [good, f" {good}\n", f"{good} x", f"{good}{good}", f"{good}]", f"{good}, 5", "null}", "null", "", "[1], [2", "{"]
