@@ -3,8 +3,10 @@
 Assignments to password-like names, cloud access keys and long hex runs are
 found by pattern. Base64 and hex candidates are then decoded, and reported as
 keys only if the bytes parse as one: DER values whose nested lengths add up, or
-SSH's length-prefixed strings. A signed token counts when its header decodes
-to JSON that names an algorithm.
+SSH's length-prefixed strings. What stands between BEGIN and END marks is one
+candidate, however its lines are indented, quoted or escaped. Elsewhere, lines
+of Base64 may hold a key among others. A signed token counts when its header
+decodes to JSON that names an algorithm.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -23,6 +28,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{4,})*={0,2}")
+MARKED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([^-]+)-----END ")
+#: What separates the lines of a marked key: white space, escaped line breaks, quotes, also with a plus between them.
+BREAKS = re.compile(r"""(?:\\+[nrt]|["']\s*\+\s*(?=["'])|[^A-Za-z0-9+/=])+""")
+#: How the Base64 of a DER sequence and of an SSH key begins.
+KEY_START = re.compile(r"M[A-P]|AAAA..(?:NzaC|VjZHNh)")
+MIN_KEY_BYTES = 30
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -38,11 +49,84 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_token_header(m[0].partition(".")[0])]
-    found += [("encoded_key", *m.span()) for m in BASE64.finditer(text) if is_key(_from_base64(m[0]))]
+    found += [("encoded_key", *span) for span in _base64_keys(text)]
     found += [("encoded_key", *m.span()) for m in HEX_BYTES.finditer(text) if is_key(bytes.fromhex(m[0]))]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _base64_keys(text: str) -> list[tuple[int, int]]:
+    found = []
+
+    def take(block: re.Match) -> str:
+        body = block[1]
+        if not is_key(_from_base64(BREAKS.sub("", body))):
+            return block[0]
+        breaks = [m.span() for m in BREAKS.finditer(body)]
+        first = breaks[0][1] if breaks and breaks[0][0] == 0 else 0
+        last = breaks[-1][0] if breaks and breaks[-1][1] == len(body) else len(body)
+        found.append((block.start(1) + first, block.start(1) + last))
+        return " " * len(block[0])
+
+    for run in BASE64.finditer(MARKED.sub(take, text)):
+        if is_key(_from_base64(run[0])):
+            found.append(run.span())
+        else:
+            found += [(run.start() + a, run.start() + b) for a, b in _keys_by_line(run[0])]
+    return found
+
+
+def _keys_by_line(run: str) -> Iterator[tuple[int, int]]:
+    """Where keys stand that begin with a line of ``run`` and may end before it does."""
+    lines = [m.span() for m in re.finditer(r"[^\r\n=]+", run)]
+    body = "".join(run[a:b] for a, b in lines)
+    firsts = list(accumulate((b - a for a, b in lines), initial=0))
+    done = 0
+    for (start, _), at in zip(lines, firsts):
+        if at < done or not KEY_START.match(body, at):
+            continue
+        data = _sequence_at(body, at) if body[at] == "M" else _ssh_key_at(body, at)
+        if not data:
+            continue
+        done = at + _base64_chars(len(data))
+        if len(data) >= MIN_KEY_BYTES and is_key(data):
+            line = bisect_left(firsts, done) - 1
+            end = lines[line][0] + done - firsts[line]
+            yield start, end + len(re.match("={0,2}", run[end:end + 2])[0])
+
+
+def _base64_chars(size: int) -> int:
+    return -(-size * 4 // 3)
+
+
+def _sequence_at(body: str, at: int) -> bytes:
+    """The DER sequence whose Base64 begins at ``at``, of any content; empty if its lengths do not add up."""
+    head = _from_base64(body[at:at + 8])
+    if len(head) < 6:
+        return b""
+    width = head[1] & 0x7F if head[1] & 0x80 else 0
+    size = 2 + width + (int.from_bytes(head[2:2 + width]) if width else head[1])
+    if width > 4 or at + _base64_chars(size) > len(body):
+        return b""
+    data = _from_base64(body[at:at + _base64_chars(size)])[:size]
+    return data if _der_tags(data, 0, len(data), 0) else b""
+
+
+def _ssh_key_at(body: str, at: int) -> bytes:
+    """The SSH public key whose Base64 begins at ``at``, by the number of strings that its kind has."""
+    rest = body[at:at + MAX_SSH_CHARS]
+    data = _from_base64(rest[:len(rest) - (len(rest) % 4 == 1)])
+    name = data[4:4 + int.from_bytes(data[:4])]
+    end = 0
+    for _ in range(3 if name.startswith(b"ecdsa-") else SSH_STRINGS.get(name, 0)):
+        end += 4 + int.from_bytes(data[end:end + 4])
+    return data[:end] if end <= len(data) else b""
+
+
+SSH_STRINGS = {b"ssh-ed25519": 2, b"ssh-rsa": 3, b"ssh-dss": 5}
+#: More than the longest RSA key that SSH takes, of 16,384 bits.
+MAX_SSH_CHARS = 4096
+
+
 def _from_base64(candidate: str) -> bytes:
     body = re.sub(r"[\r\n=]", "", candidate).translate(str.maketrans("-_", "+/"))
     try:
@@ -60,14 +144,14 @@ def is_token_header(part: str) -> bool:
 
 
 def is_key(data: bytes) -> bool:
-    return _is_ssh_key(data) or data[:1] == b"\x30" and _der_tags(data, 0, len(data), 0) > {0x30}
+    return _is_ssh_key(data) or data[:1] == b"\x30" and {0x30} < _der_tags(data, 0, len(data), 0) <= _KEY_TAGS
 
 
 def _der_tags(data: bytes, at: int, end: int, depth: int) -> set[int]:
     """The tags of the values that fill ``data[at:end]`` exactly, nested ones included; empty if they do not."""
     tags: set[int] = set()
     while at < end:
-        if at + 2 > end or data[at] not in _DER_TAGS or depth > 12:
+        if at + 2 > end or depth > 12:
             return set()
         tag, length = data[at], data[at + 1]
         at += 2
@@ -89,8 +173,8 @@ def _der_tags(data: bytes, at: int, end: int, depth: int) -> set[int]:
     return tags
 
 
-#: Integer, bit string, octet string, null, object identifier, sequence, set, and the tagged parts 0 and 1.
-_DER_TAGS = frozenset({0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31, 0xA0, 0xA1})
+#: What keys consist of: integer, bit string, octet string, null, object identifier, sequence, set, and the tagged parts 0 and 1.
+_KEY_TAGS = frozenset({0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31, 0xA0, 0xA1})
 
 
 def _is_ssh_key(data: bytes) -> bool:
