@@ -1,7 +1,8 @@
 """Documents that hold passages of a benchmark, also when single words were replaced.
 
-Spaced seeds hash a window of words while ignoring fixed positions, so a
-replaced word is skipped by at least one of the masks. Benchmark seeds and
+Spaced seeds hash a window of words while ignoring fixed positions. The masks
+are chosen so that at least one fits between the replaced words of any passage
+of 13 words or more of which 80 % agree, wherever those words are. Benchmark seeds and
 document seeds meet in a join, and around each hit the words are compared one
 by one along the alignment that the hit suggests.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from prwatch.llm import sketch, words
 
 #: Positions that count (1) and that are ignored (0) in each window of words.
-MASKS = ("1110110111", "1101011101", "1011101011", "11111111")
+MASKS = ("1111011", "1110100011", "11000011011", "1110111")
 MIN_WORDS = 13
 MIN_MATCHED = 0.8
 REACH = 64

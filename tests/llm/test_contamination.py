@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
+import pytest
 from llm.conftest import made_up_text
 
 from prwatch.llm import contamination
@@ -23,6 +27,16 @@ def test_passages_are_found_and_clean_documents_left_alone(spark, as_docs, rng,
                    (7, 1): (0, 40, 40), (7, 2): (240, 59, 59)}
 
 
+@pytest.mark.parametrize("n_words", [13, 14, 15, 16, 20])
+def test_a_seed_survives_wherever_a_fifth_of_the_words_is_replaced(n_words):
+    passage = np.arange(1, n_words + 1, dtype=np.uint64)
+    seeds = contamination.seed_hashes(passage)[0]
+    for places in combinations(range(1, n_words - 1), n_words // 5):
+        changed = passage.copy()
+        changed[list(places)] += np.uint64(1000)
+        assert (contamination.seed_hashes(changed)[0] == seeds).any(), places
+
+
 def test_empty_tables(spark, as_docs, tmp_path):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert contamination.find_overlaps(as_docs(["a b c"]), bench, str(tmp_path / "a")).collect() == []
