@@ -4,7 +4,8 @@ Spaced seeds hash a window of words while ignoring fixed positions. The masks
 are chosen so that at least one fits between the replaced words of any passage
 of 13 words or more of which 80 % agree, wherever those words are. Benchmark seeds and
 document seeds meet in a join, and around each hit the words are compared one
-by one along the alignment that the hit suggests.
+by one along the alignment that the hit suggests. Benchmark items too short for
+such a passage must appear whole and unchanged.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from prwatch.llm import sketch, words
+from prwatch.llm import line_rules, sketch, words
 
 #: Positions that count (1) and that are ignored (0) in each window of words.
 MASKS = ("1111011", "1110100011", "11000011011", "1110111")
+#: Items with fewer words than any mask are hashed whole.
+SHORTEST = min(map(len, MASKS))
 MIN_WORDS = 13
 MIN_MATCHED = 0.8
 REACH = 64
@@ -29,10 +32,10 @@ MARKS = b".,;:!?\"'()[]{}-"
 def seed_hashes(hashes: np.ndarray, masks: tuple[str, ...] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """All seeds of a word sequence and where each one starts."""
     found, places = [], []
-    for k, mask in enumerate(masks):
+    for mask in masks:
         size = len(hashes) - len(mask) + 1
         if size > 0:
-            out = np.full(size, k + 1, np.uint64)
+            out = np.full(size, int(mask, 2), np.uint64)
             for j in (j for j, c in enumerate(mask) if c == "1"):
                 out *= np.uint64(words.GRAM_FACTORS[0])
                 out += hashes[j:j + size]
@@ -43,6 +46,10 @@ def seed_hashes(hashes: np.ndarray, masks: tuple[str, ...] = MASKS) -> tuple[np.
     return (np.concatenate(found), np.concatenate(places)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
+def item_seed_hashes(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return seed_hashes(tokens, MASKS if len(tokens) >= SHORTEST else ("1" * len(tokens),) if len(tokens) else ())
+
+
 def plain_words(text: str | None) -> np.ndarray:
     """Hashes of the words without case (A-Z) and outer punctuation."""
     return words.hash_words([w.strip(MARKS) or w for w in words.words_of(text, fold_ascii_case=True)])
@@ -55,8 +62,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, work_dir: str, min_word
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A passage has
     at least ``min_words`` aligned words of which ``min_matched`` agree, and
     begins and ends with one that does. The passage with the most agreeing
-    words is reported. Null ids and null or shorter texts match nothing;
-    repeated rows count once. Other columns are ignored.
+    words is reported. Of an item with fewer than ``min_words`` words, all must
+    agree. Null ids and null or empty texts match nothing; repeated rows count
+    once. Passages are sure to be found if the two limits are at least the defaults. Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -64,22 +72,24 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, work_dir: str, min_word
 
     def item_keys(batches):
         for _, text in words.column_rows(batches):
-            yield np.unique(seed_hashes(plain_words(text))[0])
+            yield np.unique(item_seed_hashes(plain_words(text))[0])
 
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_words = F.size(line_rules.split_words("text"))
+    size, lengths = items.agg(F.sum(F.octet_length("text")), F.collect_set(F.when(n_words.between(1, SHORTEST - 1), n_words))).first()
+    whole = tuple("1" * n for n in sorted(lengths))
     known = spark.sparkContext.broadcast(
-        sketch.build(items, item_keys, sketch.width_for(ROOM * len(MASKS) * size // 6, 29), levels=(1,)))
+        sketch.build(items, item_keys, sketch.width_for(ROOM * len(MASKS) * (size or 0) // 6, 29), levels=(1,)))
 
     def item_seeds(batches):
         for item_id, text in words.column_rows(batches):
             tokens = plain_words(text)
-            seeds, at = seed_hashes(tokens)
+            seeds, at = item_seed_hashes(tokens)
             yield pa.record_batch([pa.array(seeds.view(np.int64)), pa.array(np.full(len(seeds), item_id, np.int64)),
                                    pa.array(at), pa.array([tokens.tobytes()] * len(seeds), pa.binary())],
                                   names=["seed", "item_id", "item_at", "item"])
 
     def doc_hits(batches):
-        return words.batched(_hits(words.column_rows(batches), known.value), HITS)
+        return words.batched(_hits(words.column_rows(batches), known.value, whole), HITS)
 
     docs.mapInArrow(doc_hits, "part binary, doc_id long, first int, tokens binary, seeds array<long>, places array<int>") \
         .write.parquet(f"{work_dir}/parts")
@@ -112,11 +122,18 @@ HITS = pa.schema([("part", pa.binary()), ("doc_id", pa.int64()), ("first", pa.in
                   ("seeds", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
 
 
-def _hits(rows, known: dict):
-    """Parts of documents with seeds that the benchmark may have, and enough words around them to compare."""
+def _hits(rows, known: dict, whole: tuple[str, ...]):
+    """Parts of documents with seeds that the benchmark may have, and enough words around them to compare.
+
+    Of the seeds by the masks ``whole``, which stand for complete items, the first of equal ones is enough.
+    """
     for doc_id, text in rows:
         tokens = plain_words(text)
         seeds, at = seed_hashes(tokens)
+        if whole:
+            more, places = seed_hashes(tokens, whole)
+            more, first_of = np.unique(more, return_index=True)
+            seeds, at = np.concatenate([seeds, more]), np.concatenate([at, places[first_of]])
         hit = np.flatnonzero(sketch.level_of(known, seeds))
         if not len(hit):
             continue
@@ -134,8 +151,11 @@ def longest_overlap(tokens: np.ndarray, item: np.ndarray, shift: int, min_words:
 
     With s the agreeing words so far less the share they must have, a passage
     from i to j qualifies if s does not fall from i to j; the best one starts
-    where s was lowest.
+    where s was lowest. An item with fewer than ``min_words`` words must agree as a whole.
     """
+    if len(item) < min_words:
+        agrees = shift >= 0 and np.array_equal(tokens[shift:shift + len(item)], item)
+        return (shift, len(item), len(item)) if agrees else None
     a, b = max(0, shift), min(len(tokens), shift + len(item))
     if b - a < min_words:
         return None

@@ -37,6 +37,17 @@ def test_a_seed_survives_wherever_a_fifth_of_the_words_is_replaced(n_words):
         assert (contamination.seed_hashes(changed)[0] == seeds).any(), places
 
 
+def test_short_items_must_appear_whole(spark, as_docs, rng, work_dir):
+    items = [made_up_text(rng, n) for n in (1, 3, 6, 7, 12)]
+    filler = lambda: made_up_text(rng, 30).replace(items[0], "other")
+    texts = [f"{filler()} {item.upper()}? {filler()} {item}" for item in items]
+    texts += [items[4].rsplit(" ", 1)[0] + " other " + filler(), " ".join(items[2].split()[1:]), items[1]]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): (r["start"], r["n_words"], r["n_matched"])
+           for r in contamination.find_overlaps(as_docs(texts), bench, work_dir).collect()}
+    assert got == {(i, i): (30, n, n) for i, n in enumerate((1, 3, 6, 7, 12))} | {(7, 1): (0, 3, 3)}
+
+
 def test_empty_tables(spark, as_docs, tmp_path):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert contamination.find_overlaps(as_docs(["a b c"]), bench, str(tmp_path / "a")).collect() == []
