@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from prwatch.llm import (chat, contamination, jaccard, language, line_rules, packing, quality, secrets, substrings, warc)
+from prwatch.llm import (byte_pairs, chat, contamination, jaccard, language, line_rules, packing, quality, ranked_search,
+                         resampling, secrets, substrings, warc)
 from prwatch.session import new_work_dir, table_path
 
 
@@ -88,3 +89,26 @@ def chats_formatted(turns: DataFrame) -> DataFrame:
     return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"), "in_order")
+
+
+def byte_pairs_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again; digests of the token ids and of the decoded bytes."""
+    vocabulary = byte_pairs.read_vocabulary(spark)
+    ids = _table(spark, tables_dir, "documents").select("doc_id", byte_pairs.encoded("text", vocabulary).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                      F.sha2(byte_pairs.decoded("ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def benchmark_searched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index all documents and find the ten best for each benchmark item."""
+    work_dir = new_work_dir(spark, "search")
+    benchmark = _table(spark, tables_dir, "benchmark")
+    ranked_search.build_index(_table(spark, tables_dir, "documents"), f"{work_dir}/index", benchmark)
+    return ranked_search.search(f"{work_dir}/index", benchmark, work_dir)
+
+
+def benchmark_like_drawn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw one in twenty documents so that the sample resembles the benchmark's texts."""
+    return resampling.draw_like(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"),
+                                new_work_dir(spark, "resampling"))

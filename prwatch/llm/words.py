@@ -4,6 +4,9 @@ A word is a maximal run of characters other than ASCII white space
 (``[^\\x20\\x09-\\x0D]+``), which is exactly what ``bytes.split()`` returns on
 UTF-8. Hashes are 64-bit and do not depend on the process, so tasks on
 different machines agree.
+
+A term is narrower: a maximal run of ASCII letters and digits and of all
+non-ASCII characters, without case for A-Z.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ import pyarrow as pa
 import xxhash
 
 GRAM_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: What each byte of a text becomes in its terms: those between terms a space. Bytes from 0x80 on are parts of characters.
+TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 
 def words_of(text: str | None, fold_ascii_case: bool = False) -> list[bytes]:
@@ -25,6 +30,11 @@ def words_of(text: str | None, fold_ascii_case: bool = False) -> list[bytes]:
     return (raw.lower() if fold_ascii_case else raw).split()
 
 
+def terms_of(text: str | None) -> list[bytes]:
+    """The text's terms as UTF-8; a null text has none."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(TERM_BYTES).split()
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     digest = xxhash.xxh3_64_intdigest
     return np.fromiter((digest(w) for w in words), np.uint64, len(words))
