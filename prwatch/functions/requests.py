@@ -37,22 +37,29 @@ def _outcome(status: int, message: str) -> Column:
     return F.struct(F.lit(status).alias("status"), F.lit(message).alias("message"))
 
 
+def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the text as a variant if it is one JSON value and nothing else, otherwise null.
+
+    Spark's parser ignores what follows a value. The text is therefore parsed,
+    once, as the first element of a list that ends with a random string: more
+    text breaks the list or moves the string. Of a key given twice, the last
+    value counts, as in common JSON readers.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    last = uuid.uuid4().hex
+    parsed = rows.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{last}"]'))))
+    whole = F.try_variant_get("_list", "$[1]", "string") == last
+    return parsed.withColumn(name, F.when(whole, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
+
+
 def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``parse_status``, ``status`` and ``features`` to each request row.
 
     ``parse_status`` is ``'ok'`` or the error message, ``status`` is null when
     the body is usable, else 400 or 500, and ``features`` holds the numbers as
-    doubles when the body is usable. The body is parsed once per row, as the
-    first element of a list that ends with a random string: Spark's JSON parser
-    ignores text after a value, and such text breaks the list or moves the string.
+    doubles when the body is usable.
     """
-    # A key given twice keeps its last value, as in common JSON readers.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    last = uuid.uuid4().hex
-    wrapped = F.concat(F.lit("["), F.col(payload), F.lit(f',"{last}"]'))
-    staged = requests.withColumn("_list", F.try_parse_json(wrapped))
-    whole = F.try_variant_get("_list", "$[1]", "string") == last
-    staged = staged.withColumn("_doc", F.when(whole, F.try_variant_get("_list", "$[0]", "variant")))
+    staged = with_json(requests, payload, "_doc")
     staged = staged.withColumn("_feats", F.try_variant_get("_doc", "$.features", "variant"))
     staged = staged.withColumn("_items", F.try_variant_get("_feats", "$", "array<variant>"))
     staged = staged.withColumn("_values", F.transform("_items", _element_value))
@@ -69,4 +76,4 @@ def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
         "parse_status": F.coalesce(F.col("_outcome.message"), F.lit("ok")),
         "status": F.col("_outcome.status").cast("int"),
         "features": F.when(F.col("_outcome").isNull(), F.col("_values")),
-    }).drop("_list", "_doc", "_feats", "_items", "_values", "_outcome")
+    }).drop("_doc", "_feats", "_items", "_values", "_outcome")

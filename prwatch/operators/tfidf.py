@@ -54,6 +54,14 @@ def term_stats(tokenized: DataFrame, tokens: str = "tokens") -> DataFrame:
         F.sum("occurrences").alias("term_count"), F.sum("documents").alias("doc_freq"))
 
 
+def merged_stats(stats: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Statistics of a collection after documents were added and removed; all three are results of :func:`term_stats`."""
+    less = removed.select("term", (-F.col("term_count")).alias("term_count"), (-F.col("doc_freq")).alias("doc_freq"))
+    return (stats.union(added).union(less).groupBy("term")
+            .agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
+            .where("term is null or doc_freq > 0"))
+
+
 def _top_with_totals(stats: DataFrame, k: int) -> DataFrame:
     """The k terms with the highest count (ties by term), with the totals attached.
 
@@ -68,7 +76,12 @@ def _top_with_totals(stats: DataFrame, k: int) -> DataFrame:
 
 def vocabulary_table(tokenized: DataFrame, max_features: int = MAX_FEATURES, tokens: str = "tokens") -> DataFrame:
     """The kept terms: ``term, term_index, term_count, doc_freq, idf``."""
-    top = _top_with_totals(term_stats(tokenized, tokens), max_features)
+    return vocabulary_of(term_stats(tokenized, tokens), max_features)
+
+
+def vocabulary_of(stats: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
+    """The vocabulary that term statistics give, in the columns of :func:`vocabulary_table`."""
+    top = _top_with_totals(stats, max_features)
     index = F.row_number().over(Window.orderBy("term")) - 1
     idf = F.log((1 + F.col("_n_docs")) / (1 + F.col("doc_freq"))) + 1
     return top.select("term", index.cast("int").alias("term_index"), "term_count", "doc_freq", idf.alias("idf"))

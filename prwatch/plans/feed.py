@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prwatch.functions.records import fill_defaults, flatten, size_label
-from prwatch.operators import repos, versions
+from prwatch.operators import gaps, repos, versions
 from prwatch.plans.preprocess import FEATURE_COLUMNS
 from prwatch.sources.tables import Tables
 
@@ -133,6 +133,12 @@ def approx_distinct_prs_per_repo(spark: SparkSession, tables_dir: str, log_bucke
     return grouped.select("repo_name", "rows", F.least(F.col("_est"), F.col("rows")).cast("bigint").alias("est_prs"))
 
 
+def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of PR numbers that no fetch delivered, per repository."""
+    t = Tables(spark, tables_dir)
+    return gaps.number_gaps(t.raw_prs(), t.store())
+
+
 # Reference SQL ------------------------------------------------------------------------------
 # DuckDB statements over views named after the input tables. Each one states
 # what the job of the same name returns, independently of the DataFrame code,
@@ -354,3 +360,21 @@ FROM outcomes
 PR_SOURCE_SCAN_SQL = "SELECT * FROM pr_raw"
 
 PR_COLLECTION_SCAN_SQL = "SELECT * EXCLUDE (doc_oid) FROM pr_store"
+
+FEED_GAPS_SQL = """
+WITH known AS (
+  SELECT repo_name, number, true AS delivered FROM pr_raw WHERE number >= 1
+  UNION ALL SELECT repo_name, number, false FROM pr_store WHERE number >= 1
+),
+highest AS (SELECT repo_name, max(number) AS n FROM known GROUP BY repo_name),
+missing AS (
+  SELECT repo_name, unnest(range(1, n + 1)) AS number FROM highest
+  EXCEPT SELECT repo_name, number FROM known WHERE delivered
+),
+islands AS (
+  SELECT m.repo_name, m.number, s.number IS NOT NULL AS stored,
+         m.number - row_number() OVER (PARTITION BY m.repo_name ORDER BY m.number) AS island
+  FROM missing m LEFT JOIN (SELECT DISTINCT repo_name, number FROM pr_store) s USING (repo_name, number)
+)
+SELECT repo_name, min(number), max(number), count(*), count_if(stored) FROM islands GROUP BY repo_name, island
+"""

@@ -17,11 +17,24 @@ from pyspark.sql import functions as F
 
 from prwatch.functions.records import flatten
 from prwatch.operators import repos, versions
+from prwatch.schemas import STORE_SCHEMA
 from prwatch.session import new_work_dir
+from prwatch.sources import json_lines
+from prwatch.sources.buckets import BucketedTable
 from prwatch.sources.snapshots import SnapshotTable, write_marker
 from prwatch.sources.tables import Tables
 
 
+@dataclass
+class FeedChanges:
+    """What a feed changes in a collection: ``changes`` has the inserted and updated records, ``feed`` the top repositories' rows."""
+
+    top: DataFrame
+    feed: DataFrame
+    changes: DataFrame
+    rejects: DataFrame
+
+
 @dataclass
 class SyncResult:
     collection: DataFrame
@@ -31,8 +44,19 @@ class SyncResult:
     snapshot: str
 
 
-def sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None, store: DataFrame | None = None) -> SyncResult:
-    """Sync the feed in ``tables_dir`` into ``store`` (the stored collection there by default) and write the outputs.
+def find_changes(t: Tables, store: DataFrame, out_dir: str, raw: DataFrame | None = None) -> FeedChanges:
+    """Compare the feed (``raw``, or the one in ``t``) with ``store``; write the changes and the rejects under ``out_dir``."""
+    top = repos.top_repos(t.repositories())
+    feed = repos.top_repo_prs(top, t.raw_prs() if raw is None else raw).drop("rank")
+    accepted, rejects = versions.split_rejects(feed)
+    classified = versions.classify(versions.newest_versions(flatten(accepted)), store)
+    return FeedChanges(top, feed, _written(classified.filter(F.col("outcome") != versions.SKIP), f"{out_dir}/changes"),
+                       _written(rejects, f"{out_dir}/rejects"))
+
+
+def sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None, store: DataFrame | None = None,
+         raw: DataFrame | None = None) -> SyncResult:
+    """Sync a feed into ``store`` and write the outputs; both are the tables in ``tables_dir`` by default.
 
     The collection snapshot, the inserted and updated records, the rejects and
     the counts go under ``out_dir`` (a new folder under the checkpoint root by
@@ -42,16 +66,47 @@ def sync(spark: SparkSession, tables_dir: str, out_dir: str | None = None, store
     t = Tables(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "ingest")
     store = t.store() if store is None else store
-    top = repos.top_repos(t.repositories())
-    feed = repos.top_repo_prs(top, t.raw_prs()).drop("rank")
-    accepted, rejects = versions.split_rejects(feed)
-    classified = versions.classify(versions.newest_versions(flatten(accepted)), store)
-    changes = _written(classified.filter(F.col("outcome") != versions.SKIP), f"{out_dir}/changes")
+    found = find_changes(t, store, out_dir, raw)
     snapshots = SnapshotTable(spark, f"{out_dir}/collection")
-    version = snapshots.write(versions.apply_changes(store, changes))
-    return SyncResult(snapshots.read(version), changes,
-                      _written(versions.repo_pr_counts(top, feed, changes), f"{out_dir}/counts"),
-                      _written(rejects, f"{out_dir}/rejects"), snapshots.path_of(version))
+    version = snapshots.write(versions.apply_changes(store, found.changes))
+    counts = _written(versions.repo_pr_counts(found.top, found.feed, found.changes), f"{out_dir}/counts")
+    return SyncResult(snapshots.read(version), found.changes, counts, found.rejects, snapshots.path_of(version))
+
+
+def sync_json_lines(spark: SparkSession, tables_dir: str, feed_path: str, out_dir: str | None = None) -> SyncResult:
+    """Sync a feed of JSON lines. Lines that hold no usable record are written to ``out_dir/rejected_lines`` with a reason."""
+    out_dir = out_dir or new_work_dir(spark, "json-sync")
+    records, rejected = json_lines.read_prs(spark, feed_path)
+    rejected.write.parquet(f"{out_dir}/rejected_lines")
+    return sync(spark, tables_dir, out_dir, raw=records)
+
+
+def sync_buckets(spark: SparkSession, tables_dir: str, collection: BucketedTable, out_dir: str,
+                 raw: DataFrame | None = None) -> DataFrame:
+    """Sync a feed into a bucketed collection, of which only buckets with a change are written anew.
+
+    Of the others, no more than ids and versions are read. Returns one row per
+    bucket that holds a document: bucket, documents, inserted, updated and
+    whether it was rewritten. Rejects are written under ``out_dir``.
+    """
+    changes = find_changes(Tables(spark, tables_dir), collection.read(), out_dir, raw).changes
+    outcomes = changes.groupBy(collection.bucket().alias("bucket")).agg(
+        *(F.count_if(F.col("outcome") == o).alias(o) for o in (versions.INSERT, versions.UPDATE)))
+    touched = [r["bucket"] for r in outcomes.collect()]
+    if touched:
+        collection.replace(touched, versions.apply_changes(collection.read(touched), changes))
+    documents = collection.read().groupBy(collection.bucket().alias("bucket")).agg(F.count("*").alias("documents"))
+    counts = [F.coalesce(o, F.lit(0)).alias(o) for o in (versions.INSERT, versions.UPDATE)]
+    return (documents.join(outcomes, "bucket", "left").select("bucket", "documents", *counts)
+            .withColumn("rewritten", F.col(versions.INSERT) + F.col(versions.UPDATE) > 0))
+
+
+def bucketed_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the collection in buckets, then sync the top repositories' PRs into it."""
+    work_dir = new_work_dir(spark, "bucketed-sync")
+    collection = BucketedTable(spark, f"{work_dir}/collection", STORE_SCHEMA, "pr_id")
+    collection.create(Tables(spark, tables_dir).store())
+    return sync_buckets(spark, tables_dir, collection, work_dir)
 
 
 def _written(frame: DataFrame, path: str) -> DataFrame:

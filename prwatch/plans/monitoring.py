@@ -61,7 +61,7 @@ def sync_anomaly_alerts(spark: SparkSession, tables_dir: str, store: DataFrame |
 
 def backtest_detector(spark: SparkSession, tables_dir: str, split: dt.datetime | None = None,
                       seed: int = detector.SEED) -> DataFrame:
-    """Train on PRs created before ``split`` and flag the later ones, which the detector has not seen.
+    """Train on PRs created before ``split`` and flag all others, which the detector has not seen.
 
     ``split`` is in UTC and defaults to the start of the newest PR's year. The
     F1 and ROC AUC of the later PRs are logged as a run.
@@ -69,7 +69,7 @@ def backtest_detector(spark: SparkSession, tables_dir: str, split: dt.datetime |
     store = Tables(spark, tables_dir).store()
     newest = store.agg(F.max("created_at")).first()[0]
     split = split or (newest and dt.datetime(newest.year, 1, 1))
-    is_old = F.col("created_at") < F.lit(split).cast("timestamp_ntz")
+    is_old = F.coalesce(F.col("created_at") < F.lit(split).cast("timestamp_ntz"), F.lit(False))
     if split is None or store.filter(is_old).isEmpty():
         raise EmptyCollection(f"no stored document was created before {split}; nothing to train on")
     model, _, _ = detector.fit_detector(feature_rows(store.filter(is_old)), "backtest", seed=seed)

@@ -55,6 +55,38 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(out).select("request_id", "status", "reconstruction_error", "error")
 
 
+def answers_as_of(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Each distinct request answered by the newest model version registered when it arrived.
+
+    The registry's times and names become a literal list, of which a request
+    takes the last entry before it; ties go to the name that sorts last. The
+    requests are written under ``out_dir`` by version, so each model is loaded
+    once and reads its own requests only. Requests before the first version are
+    answered as with no model.
+    """
+    t = Tables(spark, tables_dir)
+    known = [F.struct(F.lit(at).alias("at"), F.lit(name).alias("name")) for at, name in
+             t.model_versions().select(F.unix_micros("registered_at"), "model_version").distinct().collect()]
+    newest = (F.array_max(F.filter(F.array(*known), lambda v: v["at"] <= F.unix_micros("received_at")))["name"]
+              if known else F.lit(None).cast("string"))
+    assigned = first_requests(t.score_requests()).withColumn("model_version", newest)
+    assigned.write.partitionBy("model_version").parquet(f"{out_dir}/requests")
+    assigned = spark.read.schema(assigned.schema).parquet(f"{out_dir}/requests")
+    answered = serving.answer(assigned.where("model_version is null"), None, keep=("request_id", "model_version"))
+    answered = answered.withColumn("prediction", F.lit(None).cast("int"))
+    for name, in assigned.where("model_version is not null").select("model_version").distinct().collect():
+        model = load_version(t.model_versions(), t.model_terms(), t.model_layers(), version=name)
+        own = serving.answer(assigned.where(F.col("model_version") == name), model, keep=("request_id", "model_version"))
+        flag = F.when(F.col("status") == serving.OK, (F.col("reconstruction_error") > model.threshold).cast("int"))
+        answered = answered.union(own.withColumn("prediction", flag))
+    return answered.select("request_id", "model_version", "status", "reconstruction_error", "error", "prediction")
+
+
+def score_requests_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the request log with the models of its time."""
+    return answers_as_of(spark, tables_dir, new_work_dir(spark, "answers-as-of"))
+
+
 def serve_from_model_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the log with a model loaded from a URI, and from a URI where none was saved.
 

@@ -3,21 +3,27 @@
 The model is loaded once per run on the driver and reaches the tasks as one
 broadcast; every micro-batch reuses it. A request id logged twice is
 answered once: the stream is de-duplicated on ``request_id`` in the state
-store (copies are identical rows, so the first copy to arrive is the one
-answered). Windowed counts keep their window state in the checkpoint and
-never drop a row for arriving out of time order, so their final result is
-the same as a batch count over the whole log.
+store (copies have the same body, so the first to arrive is answered).
+
+Windowed counts put a request where its earliest copy was received. The state
+holds that time for each request id; when an earlier copy arrives, the request
+leaves its former window and enters the new one. Each micro-batch writes the
+changes it makes to the windows, and their sums are the counts, whatever the
+order of arrival.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from prwatch.operators import serving
 from prwatch.operators.model import Model
 from prwatch.plans.requests import model_or_none
 from prwatch.session import new_work_dir
+from prwatch.sources.snapshots import exists
 from prwatch.sources.tables import Tables
 from prwatch.streaming.common import request_stream, run_available
 
@@ -50,54 +56,64 @@ def score_requests_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
     return answered.select("request_id", "status", "reconstruction_error", "error")
 
 
-def _overwrite_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
+def earliest_copies(stream: DataFrame) -> DataFrame:
+    """Changes to the set of distinct requests: ``received_at, outcome, change``.
 
-def status_per_minute(stream: DataFrame, model: Model | None) -> DataFrame:
-    """Running counts of distinct requests per one-minute arrival window and status."""
-    statuses = serving.statuses(distinct_request_stream(stream), model, keep=("request_id", "received_at"))
-    return (statuses.groupBy(F.window("received_at", "1 minute").alias("w"), "status")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
-            .select(F.col("w.start").alias("window_start"), "status", "requests"))
+    ``stream`` has request_id, received_at and outcome. A request enters with
+    change 1. When an earlier copy arrives, the former entry is taken back with
+    change -1. Of copies received at one time, the lowest outcome counts.
+    """
+    def settle(key, batches, state):
+        before = state.get if state.exists else None
+        rows = [row for batch in batches for row in zip(batch["at"].tolist(), batch["outcome"].tolist(), strict=True)]
+        first = min(rows if before is None else [tuple(before), *rows])
+        if before is None or first != tuple(before):
+            state.update(first)
+            changes = [(*first, 1)] if before is None else [(*first, 1), (*before, -1)]
+            yield pd.DataFrame(changes, columns=["at", "outcome", "change"])
+
+    return (stream.select("request_id", F.unix_micros("received_at").alias("at"), F.col("outcome").cast("int"))
+            .groupBy("request_id")
+            .applyInPandasWithState(settle, "at long, outcome int, change int", "at long, outcome int", "append",
+                                    GroupStateTimeout.NoTimeout)
+            .select(F.timestamp_micros("at").alias("received_at"), "outcome", "change"))
+
+
+def count_by_window(spark: SparkSession, outcomes: DataFrame, window: str, out_dir: str) -> DataFrame:
+    """Distinct requests per window of arrival and outcome, from all rows available now: ``start, outcome, requests``.
+
+    A micro-batch that is repeated after a crash replaces what it wrote.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(F.window("received_at", window).start.alias("start"), "outcome").agg(F.sum("change").alias("change"))
+         .write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}"))
 
+    run_available(earliest_copies(outcomes).writeStream.outputMode("append").foreachBatch(write), f"{out_dir}/checkpoints/windows")
+    schema = "start timestamp, outcome int, change long"
+    changes = (spark.read.schema(schema).parquet(f"{out_dir}/changes") if exists(spark, f"{out_dir}/changes")
+               else spark.createDataFrame([], schema))
+    return changes.groupBy("start", "outcome").agg(F.sum("change").alias("requests")).where("requests > 0")
 
-def request_status_per_minute_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-minute status counts of the request stream, written as a table after each batch.
 
-    The aggregate runs in complete mode with no watermark, so an out-of-order
-    request still lands in its own window; the result table is one row per
-    (minute, status) and is rewritten whole by every micro-batch.
-    """
+def request_status_per_minute_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                     max_files: int | None = None) -> DataFrame:
+    """Per-minute counts of the distinct requests by response status."""
     t = Tables(spark, tables_dir)
-    out_dir = out_dir or new_work_dir(spark, "status-stream")
-    counts = status_per_minute(request_stream(spark, t.path("score_requests")), model_or_none(t))
-    table = f"{out_dir}/per_minute"
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table))
-    run_available(writer, f"{out_dir}/checkpoints/per_minute")
-    return spark.read.parquet(table)
-
-
-def flag_rate_hourly(stream: DataFrame, model: Model | None) -> DataFrame:
-    """Running per-hour counts of scored (200) and flagged requests."""
-    answers = answer_stream(stream, model)
-    scored = answers.filter(F.col("status") == serving.OK)
-    threshold = F.lit(model.threshold if model is not None else None).cast("double")
-    return (scored.groupBy(F.window("received_at", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("scored"),
-                 F.count_if(F.col("reconstruction_error") > threshold).cast("bigint").alias("flagged"))
-            .select(F.col("w.start").alias("hour_start"), "scored", "flagged",
-                    (F.col("flagged") / F.col("scored")).alias("rate")))
+    stream = request_stream(spark, t.path("score_requests"), max_files)
+    statuses = serving.statuses(stream, model_or_none(t), keep=("request_id", "received_at")).withColumnRenamed("status", "outcome")
+    return (count_by_window(spark, statuses, "1 minute", out_dir or new_work_dir(spark, "status-stream"))
+            .select(F.col("start").alias("window_start"), F.col("outcome").alias("status"), "requests"))
 
 
-def flag_rate_hourly_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly share of scored requests above the production threshold, as a stream."""
+def flag_rate_hourly_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Hourly share of the scored requests whose error exceeds the production threshold."""
     t = Tables(spark, tables_dir)
-    out_dir = out_dir or new_work_dir(spark, "flag-rate-stream")
-    rates = flag_rate_hourly(request_stream(spark, t.path("score_requests")), model_or_none(t))
-    table = f"{out_dir}/hourly"
-    writer = rates.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table))
-    run_available(writer, f"{out_dir}/checkpoints/hourly")
-    return spark.read.parquet(table)
+    model = model_or_none(t)
+    answers = serving.answer(request_stream(spark, t.path("score_requests"), max_files), model, keep=("request_id", "received_at"))
+    threshold = F.lit(model.threshold if model is not None else None).cast("double")
+    scored = answers.filter(F.col("status") == serving.OK).withColumn("outcome", F.col("reconstruction_error") > threshold)
+    flagged = F.coalesce(F.sum(F.when(F.col("outcome") == 1, F.col("requests"))), F.lit(0)).alias("flagged")
+    return (count_by_window(spark, scored, "1 hour", out_dir or new_work_dir(spark, "flag-rate-stream"))
+            .groupBy(F.col("start").alias("hour_start")).agg(F.sum("requests").alias("scored"), flagged)
+            .withColumn("rate", F.col("flagged") / F.col("scored")))

@@ -29,6 +29,7 @@ CASES = {
     "pr_version_history": (feed.pr_version_history, feed.PR_VERSION_HISTORY_SQL),
     "store_staleness_by_repo": (feed.store_staleness_by_repo, feed.STORE_STALENESS_BY_REPO_SQL),
     "upsert_outcome_counts": (feed.upsert_outcome_counts, feed.UPSERT_OUTCOME_COUNTS_SQL),
+    "feed_gaps": (feed.feed_gaps, feed.FEED_GAPS_SQL),
     "pr_upsert_rejects": (ingest.pr_upsert_rejects, ingest.PR_UPSERT_REJECTS_SQL),
     "store_dedup": (ingest.store_dedup, ingest.STORE_DEDUP_SQL),
     "repo_pr_counts": (ingest.repo_pr_counts, ingest.REPO_PR_COUNTS_SQL),

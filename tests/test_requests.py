@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -222,3 +223,51 @@ def test_a_model_that_is_too_large_ends_the_job(spark):
     t = Tables(spark, data_dir("sf0.001"))
     with pytest.raises(ModelTooLarge):
         load_version(t.model_versions(), t.model_terms(), t.model_layers(), max_bytes=1000)
+
+
+def test_a_late_earlier_copy_moves_its_request(spark, tmp_path):
+    """Copies that arrive in any order count once, at their earliest time. The bodies are made up for the test."""
+    minute = lambda m: dt.datetime(2024, 1, 1, 0, m)
+    arrivals = [[(1, minute(5)), (2, minute(1)), (2, minute(1))], [(1, minute(2)), (3, minute(1))], [(1, minute(4)), (3, minute(9))],
+                [(2, minute(0)), (1, minute(2))]]
+    landing = tmp_path / "tables" / "score_requests.parquet"
+    for number, rows in enumerate(arrivals):
+        part = spark.createDataFrame([(i, at, "{}") for i, at in rows], "request_id long, received_at timestamp, payload string")
+        part.coalesce(1).write.mode("append").parquet(str(landing))
+        newest = max(landing.glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+        os.utime(newest, (1_700_000_000 + number, 1_700_000_000 + number))
+        stream = lambda: request_stream.request_status_per_minute_stream(spark, str(tmp_path / "tables"), str(tmp_path / "out"), 1)
+        if number == 1:
+            assert {r["window_start"]: r["requests"] for r in stream().collect()} == {minute(1): 2, minute(2): 1}
+    assert {r["window_start"]: r["requests"] for r in stream().collect()} == {minute(0): 1, minute(1): 1, minute(2): 1}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_requests_get_the_model_of_their_time(spark, tmp_path, tables):
+    tables_dir = data_dir(tables)
+    first = python_statuses(tables_dir).set_index("request_id")
+    times = sorted(first["received_at"])
+    registered = {"production": times[len(times) // 3], "staging": times[2 * len(times) // 3]}
+    for name in ("score_requests", "model_terms", "model_layers"):
+        os.symlink(os.path.join(tables_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    versions = pd.read_parquet(os.path.join(tables_dir, "model_versions.parquet"))
+    versions["registered_at"] = versions["stage"].map(registered).dt.tz_localize("UTC").astype("datetime64[us, UTC]")
+    versions.to_parquet(tmp_path / "model_versions.parquet")
+    names = versions.set_index("stage")["model_version"]
+    errors = {stage: python_errors(tables_dir, stage) for stage in registered}
+    rows = requests.score_requests_as_of(spark, str(tmp_path)).collect()
+    assert sorted(r["request_id"] for r in rows) == sorted(first.index)
+    for r in rows:
+        at = first["received_at"][r["request_id"]]
+        stage = "staging" if at >= registered["staging"] else "production" if at >= registered["production"] else None
+        assert r["model_version"] == (stage and names[stage])
+        if stage is None:
+            assert (r["status"], r["error"], r["prediction"]) == (500, "No model loaded", None)
+            continue
+        assert r["status"] == first["status"][r["request_id"]]
+        if r["status"] == 200:
+            error = errors[stage][r["request_id"]]
+            assert r["reconstruction_error"] == pytest.approx(error)
+            assert r["prediction"] == int(error > threshold_of(tables_dir, stage)) and r["error"] is None
+        else:
+            assert r["prediction"] is None and r["error"]
