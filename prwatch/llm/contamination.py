@@ -80,13 +80,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, work_dir: str, min_word
     known = spark.sparkContext.broadcast(
         sketch.build(items, item_keys, sketch.width_for(ROOM * len(MASKS) * (size or 0) // 6, 29), levels=(1,)))
 
+    def item_words(batches):
+        tokens = ((item_id, plain_words(text).tobytes()) for item_id, text in words.column_rows(batches))
+        return words.batched(((xxhash.xxh3_128_digest(t + str(i).encode()), i, t) for i, t in tokens), ITEMS)
+
     def item_seeds(batches):
-        for item_id, text in words.column_rows(batches):
-            tokens = plain_words(text)
-            seeds, at = item_seed_hashes(tokens)
-            yield pa.record_batch([pa.array(seeds.view(np.int64)), pa.array(np.full(len(seeds), item_id, np.int64)),
-                                   pa.array(at), pa.array([tokens.tobytes()] * len(seeds), pa.binary())],
-                                  names=["seed", "item_id", "item_at", "item"])
+        for item, _, tokens in words.column_rows(batches):
+            seeds, at = item_seed_hashes(np.frombuffer(tokens, np.uint64))
+            yield pa.record_batch([pa.array(seeds.view(np.int64)), pa.array([item] * len(seeds), pa.binary()), pa.array(at)],
+                                  names=["seed", "item", "item_at"])
 
     def doc_hits(batches):
         return words.batched(_hits(words.column_rows(batches), known.value, whole), HITS)
@@ -94,23 +96,25 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, work_dir: str, min_word
     docs.mapInArrow(doc_hits, "part binary, doc_id long, first int, tokens binary, seeds array<long>, places array<int>") \
         .write.parquet(f"{work_dir}/parts")
     parts = spark.read.parquet(f"{work_dir}/parts")
-    seeds = items.mapInArrow(item_seeds, "seed long, item_id long, item_at int, item binary")
+    items.mapInArrow(item_words, "item binary, item_id long, item_tokens binary").distinct().write.parquet(f"{work_dir}/items")
+    spelled = spark.read.parquet(f"{work_dir}/items")
+    seeds = spelled.mapInArrow(item_seeds, "seed long, item binary, item_at int")
     aligned = (parts.select("part", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
                .select("part", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
                .join(seeds, "seed")
-               .select("part", "item_id", "item", (F.col("place") - F.col("item_at")).alias("shift")).distinct())
+               .groupBy("part", "item").agg(F.collect_set(F.col("place") - F.col("item_at")).alias("shifts")))
 
     def compare(batches):
         for batch in batches:
             found = [(doc_id, item_id, first + best[0], *best[1:])
-                     for doc_id, item_id, first, shift, tokens, item in words.column_rows([batch])
+                     for doc_id, item_id, first, shifts, tokens, item in words.column_rows([batch]) for shift in shifts
                      if (best := longest_overlap(np.frombuffer(tokens, np.uint64), np.frombuffer(item, np.uint64), shift,
                                                  min_words, min_matched))]
             yield pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in range(5)],
                                   names=["doc_id", "item_id", "start", "n_words", "n_matched"])
 
-    passages = (aligned.join(parts.select("part", "doc_id", "first", "tokens"), "part")
-                .select("doc_id", "item_id", "first", "shift", "tokens", "item")
+    passages = (aligned.join(spelled, "item").join(parts.select("part", "doc_id", "first", "tokens"), "part")
+                .select("doc_id", "item_id", "first", "shifts", "tokens", "item_tokens")
                 .mapInArrow(compare, "doc_id long, item_id long, start long, n_words long, n_matched long"))
     shortest_first = F.struct("n_matched", -F.col("n_words"), -F.col("start"))
     return (passages.groupBy("doc_id", "item_id")
@@ -118,6 +122,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, work_dir: str, min_word
             .select("doc_id", "item_id", "best.*"))
 
 
+ITEMS = pa.schema([("item", pa.binary()), ("item_id", pa.int64()), ("item_tokens", pa.binary())])
 HITS = pa.schema([("part", pa.binary()), ("doc_id", pa.int64()), ("first", pa.int32()), ("tokens", pa.binary()),
                   ("seeds", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
 
@@ -150,8 +155,8 @@ def longest_overlap(tokens: np.ndarray, item: np.ndarray, shift: int, min_words:
     """Start, words and agreeing words of the best passage where ``item`` begins at ``tokens[shift]``.
 
     With s the agreeing words so far less the share they must have, a passage
-    from i to j qualifies if s does not fall from i to j; the best one starts
-    where s was lowest. An item with fewer than ``min_words`` words must agree as a whole.
+    from i to j qualifies if s does not fall from i to j. For each i, the best j is
+    the last that qualifies. An item with fewer than ``min_words`` words must agree as a whole.
     """
     if len(item) < min_words:
         agrees = shift >= 0 and np.array_equal(tokens[shift:shift + len(item)], item)
@@ -161,16 +166,12 @@ def longest_overlap(tokens: np.ndarray, item: np.ndarray, shift: int, min_words:
         return None
     same = tokens[a:b] == item[a - shift:b - shift]
     agree = np.concatenate([[0], np.cumsum(same)])
-    place = np.arange(len(agree))
-    gain = agree - min_matched * place
-    best = None
+    gain = agree - min_matched * np.arange(len(agree))
     starts = np.flatnonzero(same)
-    for i in starts.tolist():
-        ends = np.flatnonzero((gain[i + min_words:] >= gain[i] - 1e-9) & same[i + min_words - 1:])
-        if len(ends):
-            j = i + min_words + int(ends[-1])
-            found = (int(agree[j] - agree[i]), -(j - i), -(a + i))
-            best = max(best or found, found)
-            if j == len(same):
-                break
-    return best and (-best[2], -best[1], best[0])
+    if not len(starts):
+        return None
+    highest_from_here = np.maximum.accumulate(gain[starts + 1][::-1])
+    ends = starts[len(starts) - np.searchsorted(highest_from_here, gain[starts] - 1e-9) - 1] + 1
+    sizes, matched = ends - starts, agree[ends] - agree[starts]
+    best = min(np.flatnonzero(sizes >= min_words), key=lambda i: (-matched[i], sizes[i], i), default=None)
+    return None if best is None else (a + int(starts[best]), int(sizes[best]), int(matched[best]))

@@ -25,6 +25,8 @@ GROUP_DOCUMENTS = 2048
 END_ID = 1
 ID_BYTES = 4
 CACHE_WORDS = 1_000_000
+#: Longer words are encoded each time: a "word" can be a whole paragraph without spaces.
+CACHED_LENGTH = 64
 #: ASCII and Latin-1 letters, which normalisation leaves alone and lower-casing maps one to one; no "<", which opens special tokens.
 PLAIN_WORD = regex.compile("[!-;=-~À-ÖØ-öø-ÿ]+").fullmatch
 LOWER_CASING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
@@ -45,7 +47,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, sequence:
     Other columns are ignored. The tokenizer file is read on the driver and
     defaults to ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR; its
     vocabulary must not join tokens across white space. A worker process keeps
-    the ids of up to ``cache_words`` words and as many pieces of words, about
+    the ids of up to ``cache_words`` short words and as many pieces of words, about
     300 MB for a million; fewer take less memory and more time, with equal results.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -79,9 +81,10 @@ class _WordIds(dict):
             ids = b"".join(map(self.pieces.__getitem__, self.split(text.lower())))
         else:
             ids = pack_ids(self.encoder.encode(text, add_special_tokens=False).ids)
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = ids
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = ids
         return ids
 
 
@@ -96,9 +99,10 @@ class _PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = pack_ids([t.id for t in self.model.tokenize(piece.translate(self.byte_marks))])
-        if len(self) >= self.most:
-            self.clear()
-        self[piece] = ids
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= self.most:
+                self.clear()
+            self[piece] = ids
         return ids
 
 

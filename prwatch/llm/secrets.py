@@ -2,8 +2,9 @@
 
 Assignments to password-like names, cloud access keys and long hex runs are
 found by pattern. Base64 and hex candidates are then decoded, and reported as
-keys only if the bytes parse as one: DER values whose nested lengths add up, or
-SSH's length-prefixed strings. What stands between BEGIN and END marks is one
+keys only if the bytes parse as a private or secret one: DER values whose nested
+lengths add up, in the order that private keys have, or OpenSSH's own format.
+Public keys are no secrets. What stands between BEGIN and END marks is one
 candidate, however its lines are indented, quoted or escaped. Elsewhere, lines
 of Base64 may hold a key among others. A signed token counts when its header
 decodes to JSON that names an algorithm.
@@ -26,13 +27,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{4,})*={0,2}")
 MARKED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([^-]+)-----END ")
 #: What separates the lines of a marked key: white space, escaped line breaks, quotes, also with a plus between them.
 BREAKS = re.compile(r"""(?:\\+[nrt]|["']\s*\+\s*(?=["'])|[^A-Za-z0-9+/=])+""")
-#: How the Base64 of a DER sequence and of an SSH key begins.
-KEY_START = re.compile(r"M[A-P]|AAAA..(?:NzaC|VjZHNh)")
+#: How the Base64 of a DER sequence and of an OpenSSH private key begins.
+KEY_START = re.compile(r"M[A-P]|b3BlbnNzaC1rZXktdjEA")
+SSH_MAGIC = b"openssh-key-v1\0"
+#: Keys and certificates have fewer values; the walk through longer ones ends here.
+MAX_VALUES = 400
 MIN_KEY_BYTES = 30
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
@@ -76,55 +80,49 @@ def _base64_keys(text: str) -> list[tuple[int, int]]:
 
 
 def _keys_by_line(run: str) -> Iterator[tuple[int, int]]:
-    """Where keys stand that begin with a line of ``run`` and may end before it does."""
+    """Where keys stand that begin with a line of ``run`` and may end before it does.
+
+    The run is decoded once for each of the four places in a group of Base64
+    characters where a line can begin, whatever the number of lines.
+    """
     lines = [m.span() for m in re.finditer(r"[^\r\n=]+", run)]
     body = "".join(run[a:b] for a, b in lines)
     firsts = list(accumulate((b - a for a, b in lines), initial=0))
+    decoded: dict[int, bytes] = {}
     done = 0
     for (start, _), at in zip(lines, firsts):
         if at < done or not KEY_START.match(body, at):
             continue
-        data = _sequence_at(body, at) if body[at] == "M" else _ssh_key_at(body, at)
-        if not data:
+        phase = at % 4
+        if phase not in decoded:
+            rest = body[phase:]
+            decoded[phase] = _from_base64(rest[:len(rest) - (len(rest) % 4 == 1)])
+        data, first = decoded[phase], (at - phase) // 4 * 3
+        last = _sequence_end(data, first) if body[at] == "M" else _ssh_end(data, first)
+        if not last:
             continue
-        done = at + _base64_chars(len(data))
-        if len(data) >= MIN_KEY_BYTES and is_key(data):
+        done = at - (-(last - first) * 4 // 3)
+        if last - first >= MIN_KEY_BYTES and is_key(data[first:last]):
             line = bisect_left(firsts, done) - 1
             end = lines[line][0] + done - firsts[line]
             yield start, end + len(re.match("={0,2}", run[end:end + 2])[0])
 
 
-def _base64_chars(size: int) -> int:
-    return -(-size * 4 // 3)
-
-
-def _sequence_at(body: str, at: int) -> bytes:
-    """The DER sequence whose Base64 begins at ``at``, of any content; empty if its lengths do not add up."""
-    head = _from_base64(body[at:at + 8])
-    if len(head) < 6:
-        return b""
-    width = head[1] & 0x7F if head[1] & 0x80 else 0
-    size = 2 + width + (int.from_bytes(head[2:2 + width]) if width else head[1])
-    if width > 4 or at + _base64_chars(size) > len(body):
-        return b""
-    data = _from_base64(body[at:at + _base64_chars(size)])[:size]
-    return data if _der_tags(data, 0, len(data), 0) else b""
-
-
-def _ssh_key_at(body: str, at: int) -> bytes:
-    """The SSH public key whose Base64 begins at ``at``, by the number of strings that its kind has."""
-    rest = body[at:at + MAX_SSH_CHARS]
-    data = _from_base64(rest[:len(rest) - (len(rest) % 4 == 1)])
-    name = data[4:4 + int.from_bytes(data[:4])]
-    end = 0
-    for _ in range(3 if name.startswith(b"ecdsa-") else SSH_STRINGS.get(name, 0)):
-        end += 4 + int.from_bytes(data[end:end + 4])
-    return data[:end] if end <= len(data) else b""
+def _sequence_end(data: bytes, at: int) -> int:
+    """Where the DER sequence that begins at ``at`` ends, of any content; 0 if its lengths do not add up."""
+    head = _header(data, at, len(data))
+    return head[2] if head and head[0] == 0x30 and _values(data, at, head[2]) else 0
 
 
-SSH_STRINGS = {b"ssh-ed25519": 2, b"ssh-rsa": 3, b"ssh-dss": 5}
-#: More than the longest RSA key that SSH takes, of 16,384 bits.
-MAX_SSH_CHARS = 4096
+def _ssh_end(data: bytes, at: int) -> int:
+    """Where the OpenSSH private key that begins at ``at`` ends: three strings, a number and two strings after its mark."""
+    if not data.startswith(SSH_MAGIC, at):
+        return 0
+    at += len(SSH_MAGIC)
+    for skip in (0, 0, 0, 4, 0):
+        at += skip
+        at += 4 + int.from_bytes(data[at:at + 4])
+    return at if at <= len(data) else 0
 
 
 def _from_base64(candidate: str) -> bytes:
@@ -144,50 +142,52 @@ def is_token_header(part: str) -> bool:
 
 
 def is_key(data: bytes) -> bool:
-    return _is_ssh_key(data) or data[:1] == b"\x30" and {0x30} < _der_tags(data, 0, len(data), 0) <= _KEY_TAGS
-
-
-def _der_tags(data: bytes, at: int, end: int, depth: int) -> set[int]:
-    """The tags of the values that fill ``data[at:end]`` exactly, nested ones included; empty if they do not."""
-    tags: set[int] = set()
-    while at < end:
-        if at + 2 > end or depth > 12:
-            return set()
-        tag, length = data[at], data[at + 1]
-        at += 2
-        if length & 0x80:
-            width = length & 0x7F
-            length = int.from_bytes(data[at:at + width])
-            at += width
-            if not 1 <= width <= 4:
-                return set()
-        if at + length > end:
-            return set()
-        if tag & 0x20 and length:
-            inner = _der_tags(data, at, at + length, depth + 1)
-            if not inner:
-                return set()
-            tags |= inner
-        tags.add(tag)
-        at += length
-    return tags
+    """Whether the bytes are a private key, encrypted ones included."""
+    if data.startswith(SSH_MAGIC):
+        return _ssh_end(data, 0) == len(data)
+    values = _values(data, 0, len(data)) if data[:1] == b"\x30" else []
+    parts = tuple(tag for depth, tag in values if depth == 1)
+    return {tag for _, tag in values} <= _KEY_TAGS and (parts[:1] == (0x02,) and len(parts) > 2 or parts == (0x30, 0x04)
+                                                        or parts[:2] == (0x02, 0x04))
+
+
+def _header(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the content of the DER value at ``at``; None unless it ends by ``end``."""
+    if at + 2 > end:
+        return None
+    length, start = data[at + 1], at + 2
+    if length & 0x80:
+        width = length & 0x7F
+        if not 1 <= width <= 4:
+            return None
+        length = int.from_bytes(data[start:start + width])
+        start += width
+    return (data[at], start, start + length) if start + length <= end else None
+
+
+def _values(data: bytes, at: int, end: int) -> list[tuple[int, int]]:
+    """Depth and tag of the values that fill ``data[at:end]`` exactly, nested ones included; empty if they do not."""
+    found: list[tuple[int, int]] = []
+    ends = [end]
+    while ends:
+        if at == ends[-1]:
+            ends.pop()
+            continue
+        value = _header(data, at, ends[-1])
+        if not value or len(ends) > 13 or len(found) == MAX_VALUES:
+            return []
+        tag, start, stop = value
+        found.append((len(ends) - 1, tag))
+        at = start if tag & 0x20 else stop
+        if tag & 0x20:
+            ends.append(stop)
+    return found
 
 
 #: What keys consist of: integer, bit string, octet string, null, object identifier, sequence, set, and the tagged parts 0 and 1.
 _KEY_TAGS = frozenset({0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31, 0xA0, 0xA1})
 
 
-def _is_ssh_key(data: bytes) -> bool:
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, parts = 0, []
-    while at + 4 <= len(data):
-        length = int.from_bytes(data[at:at + 4])
-        parts.append(data[at + 4:at + 4 + length])
-        at += 4 + length
-    return at == len(data) and len(parts) > 1 and parts[0].startswith((b"ssh-", b"ecdsa-"))
-
-
 def secret_spans(text: str | Column) -> Column:
     """Column of the secrets' spans, ``array<struct<kind, start, end>>``; empty for a null text."""
     def scan(texts: pa.Array) -> pa.Array:

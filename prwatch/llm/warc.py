@@ -45,8 +45,8 @@ def write_archive(pages: DataFrame, out_dir: str, min_revisit_bytes: int = 0, sh
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest id is stored as a response and the others as revisits of it. A
-    null payload is an empty one. A null id is written without an id, always as
-    a response. Rows that repeat the largest id and its payload are all
+    null payload is an empty one. A row without an id is always a
+    response. Rows that repeat the largest id and its payload are all
     responses. An empty table gives an archive without files. Other columns are
     ignored. ``out_dir`` must be a URI or path that every executor can write.
     """
@@ -87,16 +87,21 @@ def write_archive(pages: DataFrame, out_dir: str, min_revisit_bytes: int = 0, sh
 def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
     """The records of a committed archive; a revisit has no payload, but the size and digest of the one it refers to.
 
-    Raises ``ValueError`` in the task when a response's payload does not have the digest its header states.
+    Raises ``ValueError`` in the task when a response's payload does not have the digest its header states, or
+    when a file is cut off or has another number of records than the manifest says.
     """
-    files = spark.read.parquet(f"{out_dir}/manifest").select("name")
+    files = spark.read.parquet(f"{out_dir}/manifest").select("name", "records")
 
     def read(batches):
         for batch in batches:
             store, root = _store(out_dir)
-            for name in batch.column(0).to_pylist():
+            for name, records in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    yield from words.batched(_records(stream), RECORDS)
+                    for part in words.batched(_records(stream), RECORDS):
+                        records -= part.num_rows
+                        yield part
+                if records:
+                    raise ValueError(f"{name} has {-records:+} records against the manifest")
 
     return files.repartitionByRange(max(1, min(files.count(), 10_000)), "name").mapInArrow(read, RECORDS_DDL)
 
@@ -126,24 +131,27 @@ def _sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _urn(page_id: int | None) -> str | None:
-    return None if page_id is None else f"<urn:page:{page_id}>"
+def _urn(page_id: int | None, digest: str, copy: int = 0) -> str:
+    """A record's own id: the page's, if it has one, the payload's digest, and a number for rows that repeat both."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}:{copy}>"
 
 
 def _members(rows, date: str) -> Iterator[tuple[int, bytes]]:
     """Shard and compressed record of each page; the row that names a revisit's response comes just before it."""
-    target = None
+    target, last, copy = None, None, 0
     for shard, page_id, digest, refers_to, url, payload in rows:
         if payload is None:
             target = (page_id, digest, refers_to)
             continue
         revisit = target is not None and target[:2] == (page_id, digest)
+        copy = copy + 1 if last == (page_id, digest) else 0
+        last = (page_id, digest)
         block = HTTP.format(len(payload)).encode() + (b"" if revisit else payload)
         yield shard, _record([
-            ("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", _urn(page_id)), ("WARC-Date", date),
+            ("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", _urn(page_id, digest, copy)), ("WARC-Date", date),
             ("WARC-Target-URI", None if url is None else quote(url, safe="%/:?#[]@!$&'()*+,;=~")),
             ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None),
-            ("WARC-Refers-To", _urn(target[2]) if revisit else None), ("WARC-Payload-Digest", f"sha1:{_sha1(payload)}"),
+            ("WARC-Refers-To", _urn(target[2], digest) if revisit else None), ("WARC-Payload-Digest", f"sha1:{_sha1(payload)}"),
             ("WARC-Block-Digest", f"sha1:{_sha1(block)}"), ("Content-Type", "application/http; msgtype=response")], block)
 
 
@@ -151,7 +159,6 @@ def _files(rows, out_dir: str, max_file_bytes: int, date: str) -> Iterator[tuple
     """Write the shards' files under temporary names and report each one."""
     store, root = _store(out_dir)
     info = b"software: prwatch\r\nformat: WARC File Format 1.1\r\n"
-    opening = _record([("WARC-Type", "warcinfo"), ("WARC-Date", date), ("Content-Type", "application/warc-fields")], info)
     stream, current, number, size, count, temporary = None, None, 0, 0, 0, ""
     for shard, member in _members(rows, date):
         if stream is not None and (shard != current or size + len(member) > max_file_bytes):
@@ -164,6 +171,8 @@ def _files(rows, out_dir: str, max_file_bytes: int, date: str) -> Iterator[tuple
             temporary = f"temporary/{uuid.uuid4().hex}"
             store.create_dir(f"{root}/temporary", recursive=True)
             stream = store.open_output_stream(f"{root}/{temporary}", compression=None)
+            opening = _record([("WARC-Type", "warcinfo"), ("WARC-Record-ID", f"<urn:file:{current}:{number}>"), ("WARC-Date", date),
+                               ("Content-Type", "application/warc-fields")], info)
             stream.write(opening)
             size, count = len(opening), 0
         stream.write(member)
@@ -183,10 +192,12 @@ def _inflated(stream) -> Iterator[bytes]:
             if member.eof:
                 yield b"".join(parts)
                 member, parts = zlib.decompressobj(31), []
+    if parts:
+        raise ValueError("the file ends inside a record")
 
 
 def _records(stream) -> Iterator[tuple]:
-    page = re.compile(r"<urn:page:(-?\d+)>")
+    page = re.compile(r"<urn:page:(-?\d+):")
     for record in _inflated(stream):
         head, _, rest = record.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])

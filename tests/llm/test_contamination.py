@@ -53,3 +53,28 @@ def test_empty_tables(spark, as_docs, tmp_path):
     assert contamination.find_overlaps(as_docs(["a b c"]), bench, str(tmp_path / "a")).collect() == []
     bench = spark.createDataFrame([(1, "w " * 20)], "item_id long, text string")
     assert contamination.find_overlaps(as_docs([]), bench, str(tmp_path / "b")).collect() == []
+
+
+def test_items_of_any_length(spark, as_docs, rng, work_dir):
+    items = [made_up_text(rng, n) for n in (8_300, 100_000)]
+    texts = [made_up_text(rng, 40) + " " + " ".join(items[0].split()[100:8_000]) + " " + made_up_text(rng, 300), items[1],
+             " ".join(items[1].split()[70_000:70_030]), made_up_text(rng, 500)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {tuple(r) for r in contamination.find_overlaps(as_docs(texts), bench, work_dir).collect()}
+    assert got == {(0, 0, 40, 7_900, 7_900), (1, 1, 0, 100_000, 100_000), (2, 1, 0, 30, 30)}
+
+
+def test_longest_overlap_matches_a_plain_search(rng):
+    for _ in range(300):
+        tokens, item = (np.array(rng.choices(range(rng.choice([1, 2, 2, 9])), k=30), np.uint64) for _ in range(2))
+        shift = rng.randint(-10, 10)
+        same = {i: tokens[i] == item[i - shift] for i in range(30) if 0 <= i - shift < 30}
+        found = []
+        for i in (i for i, agrees in same.items() if agrees):
+            ends = [j for j in range(i + 5, 31) if j - 1 in same and same[j - 1]
+                    and sum(same[k] for k in range(i, j)) >= 0.8 * (j - i) - 1e-9]
+            if ends:
+                matched = int(sum(same[k] for k in range(i, ends[-1])))
+                found.append((-matched, ends[-1] - i, i))
+        want = min(found, default=None)
+        assert contamination.longest_overlap(tokens, item, shift, 5, 0.8) == (want and (want[2], want[1], -want[0]))

@@ -65,3 +65,13 @@ def test_documents_are_whole_again(as_docs):
             at += n
         assert at <= 256
     assert packing.pack_documents(as_docs([])).collect() == []
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_long_words_are_not_kept(rng):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        ids = packing._WordIds(f.read(), 1000)
+    long = ["".join(rng.choices("abcdé,.1", k=5_000)).encode() for _ in range(100)]
+    assert [ids[w] for w in long] == [packing.pack_ids(ids.encoder.encode(w.decode(), add_special_tokens=False).ids) for w in long]
+    assert ids[b"short"] == ids[b"short"] and list(ids) == [b"short"]
+    assert max(map(len, ids.pieces), default=0) <= packing.CACHED_LENGTH

@@ -5,7 +5,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import os
+import re
+
+import pytest
 
 from prwatch.llm import warc
 
@@ -62,3 +66,22 @@ def test_repeated_rows_null_ids_and_empty_table(spark, tmp_path):
     assert sorted(((r["page_id"], r["refers_to"]) for r in got), key=str) == [(1, 2), (2, None), (2, None), (None, None)]
     warc.write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "b"))
     assert warc.read_archive(spark, str(tmp_path / "b")).collect() == []
+
+
+def test_damaged_archives_raise(spark, tmp_path):
+    pages = spark.createDataFrame([(i, None, f"page {(i or 0) % 15}".encode() * 50) for i in [*range(20), 3, None, None]],
+                                  "page_id long, url string, payload binary")
+    out = tmp_path / "archive"
+    warc.write_archive(pages, str(out))
+    assert warc.read_archive(spark, str(out)).count() == 23
+    file = next(out.glob("*.warc.gz"))
+    whole = file.read_bytes()
+    heads = b"".join(map(bytes, warc._inflated(io.BytesIO(whole))))
+    ids = re.findall(rb"WARC-Record-ID: (\S+)", heads)
+    assert len(ids) == len(set(ids)) == 24
+    assert set(re.findall(rb"WARC-Refers-To: (\S+)", heads)) <= set(ids)
+    last = whole.rindex(b"\x1f\x8b\x08")
+    for size, message in ((len(whole) - 20, "ends inside"), (last, "against the manifest")):
+        file.write_bytes(whole[:size])
+        with pytest.raises(Exception, match=message):
+            warc.read_archive(spark, str(out)).count()
