@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prwatch.functions.records import size_label
-from prwatch.operators import metrics, tfidf, training
+from prwatch.operators import intervals, metrics, shifts, tfidf, training
 from prwatch.operators.model import Model, load_version
 from prwatch.operators.network import HIDDEN_DIM
 from prwatch.operators.vectors import score_sparse, score_tokens, tfidf_sparse
@@ -153,6 +153,19 @@ def repo_error_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.withColumn("threshold", F.col("mean_error") + metrics.SIGMAS * F.col("std_error"))
 
 
+def repo_error_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose errors moved to another level at some time, and when; on a logarithmic scale, as errors are heavy-tailed."""
+    scores = stored_scores(spark, tables_dir).withColumn("level", F.log1p("reconstruction_error"))
+    return shifts.level_shifts(scores, "repo_name", ["created_at", "pr_id", "doc_oid"], "level")
+
+
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """F1 and ROC AUC of the production model on the stored PRs, with 95 % confidence intervals."""
+    t = Tables(spark, tables_dir)
+    model = production_model(t)
+    return intervals.metric_intervals(_materialise(with_flags(score_store(t.store(), model), model.threshold)))
+
+
 def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     model = production_model(t)
