@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prwatch.functions.records import size_label
-from prwatch.operators import intervals, metrics, shifts, tfidf, training
+from prwatch.operators import intervals, isolation, metrics, shifts, tfidf, training
 from prwatch.operators.model import Model, load_version
 from prwatch.operators.network import HIDDEN_DIM
 from prwatch.operators.vectors import score_sparse, score_tokens, tfidf_sparse
@@ -153,6 +153,17 @@ def repo_error_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.withColumn("threshold", F.col("mean_error") + metrics.SIGMAS * F.col("std_error"))
 
 
+def isolation_detector(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Flag stored PRs by an isolation forest over their size counts, next to the production model's flags."""
+    t = Tables(spark, tables_dir)
+    model = production_model(t)
+    scores = _materialise(score_store(t.store(), model, keep=("doc_oid", "pr_id", *COUNT_FIELDS)))
+    scores = _materialise(isolation.with_isolation(scores, "doc_oid", COUNT_FIELDS, seed))
+    threshold = metrics.threshold_value(scores, "isolation_score")
+    return scores.select("doc_oid", "pr_id", "isolation_score", metrics.flag(F.col("isolation_score"), threshold).alias("prediction"),
+                         metrics.flag(F.col("reconstruction_error"), model.threshold).alias("detector_prediction"))
+
+
 def repo_error_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories whose errors moved to another level at some time, and when; on a logarithmic scale, as errors are heavy-tailed."""
     scores = stored_scores(spark, tables_dir).withColumn("level", F.log1p("reconstruction_error"))
