@@ -70,6 +70,24 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return records.groupBy("pr_id").agg(win).select("_w.*")
 
 
+def version_periods(records: DataFrame) -> DataFrame:
+    """The versions of each PR that were its newest at some time, as flattened records.
+
+    ``known_from`` is the fetch that delivered a version first and
+    ``known_until`` the one that replaced it, null while nothing has. The feed
+    as it stood at any time is then a filter on these two. Deliveries are
+    reduced to one per PR and fetch first, so the window runs over fetches.
+    """
+    fetched = records.filter(F.col("fetched_at").isNotNull()).groupBy("pr_id", "fetched_at").agg(
+        F.max_by(F.struct(*RECORD_FIELDS), _newest_order()).alias("_w"))
+    in_order = Window.partitionBy("pr_id").orderBy("fetched_at")
+    newest_before = F.max("_w.updated_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    risen = fetched.withColumn("_before", newest_before).filter(
+        F.col("_before").isNull() | (F.col("_w.updated_at") > F.col("_before")))
+    return risen.withColumn("known_until", F.lead("fetched_at").over(in_order)).select(
+        "_w.*", F.col("fetched_at").alias("known_from"), "known_until")
+
+
 def stored_versions(store: DataFrame) -> DataFrame:
     """Per ``pr_id``: the smallest ``doc_oid`` and that document's ``updated_at``.
 

@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prwatch.functions.records import EPOCH_NTZ, epoch_if_null_ntz, size_label
-from prwatch.operators import metrics, tfidf, versions
-from prwatch.operators.model import load_version
-from prwatch.operators.vectors import errors_by_model, position_moments, score_tokens
+from prwatch.functions.records import EPOCH_NTZ, epoch_if_null_ntz
+from prwatch.operators import metrics, neighbours, tfidf, versions
+from prwatch.operators.model import ModelNotLoaded, load_version
+from prwatch.operators.vectors import errors_by_model, position_moments, score_sparse, score_tokens, tfidf_sparse
 from prwatch.plans import detector
 from prwatch.plans.ingest import sync
 from prwatch.plans.preprocess import EmptyCollection, feature_rows, preprocess
@@ -59,22 +59,29 @@ def sync_anomaly_alerts(spark: SparkSession, tables_dir: str, store: DataFrame |
         is_new.cast("int").alias("alert"))
 
 
-def backtest_detector(spark: SparkSession, tables_dir: str, split: dt.datetime | None = None,
-                      seed: int = detector.SEED) -> DataFrame:
-    """Train on PRs created before ``split`` and flag all others, which the detector has not seen.
+def split_by_age(store: DataFrame, split: dt.datetime | None = None) -> tuple[dt.datetime, DataFrame, DataFrame]:
+    """The time of the split, the PRs created before it, and all others.
 
-    ``split`` is in UTC and defaults to the start of the newest PR's year. The
-    F1 and ROC AUC of the later PRs are logged as a run.
+    ``split`` is in UTC and defaults to the start of the newest PR's year.
+    Raises EmptyCollection when no PR is older.
     """
-    store = Tables(spark, tables_dir).store()
     newest = store.agg(F.max("created_at")).first()[0]
     split = split or (newest and dt.datetime(newest.year, 1, 1))
     is_old = F.coalesce(F.col("created_at") < F.lit(split).cast("timestamp_ntz"), F.lit(False))
     if split is None or store.filter(is_old).isEmpty():
         raise EmptyCollection(f"no stored document was created before {split}; nothing to train on")
-    model, _, _ = detector.fit_detector(feature_rows(store.filter(is_old)), "backtest", seed=seed)
-    later = size_label(tfidf.with_tokens(store.filter(~is_old)))
-    scores = score_tokens(later, model, keep=["doc_oid", "pr_id", "label"], f32=True)
+    return split, store.filter(is_old), store.filter(~is_old)
+
+
+def backtest_detector(spark: SparkSession, tables_dir: str, split: dt.datetime | None = None,
+                      seed: int = detector.SEED) -> DataFrame:
+    """Train on PRs created before ``split`` and flag all others, which the detector has not seen.
+
+    For ``split`` see :func:`split_by_age`. The F1 and ROC AUC of the later PRs are logged as a run.
+    """
+    _, older, later = split_by_age(Tables(spark, tables_dir).store(), split)
+    model, _, _ = detector.fit_detector(feature_rows(older), "backtest", seed=seed)
+    scores = score_tokens(detector.labelled_tokens(later), model, keep=["doc_oid", "pr_id", "label"], f32=True)
     root = new_work_dir(spark, "backtest")
     detector.with_flags(scores, model.threshold).write.parquet(f"{root}/scores")
     scores = spark.read.parquet(f"{root}/scores")
@@ -83,6 +90,56 @@ def backtest_detector(spark: SparkSession, tables_dir: str, split: dt.datetime |
                          "prediction", "label")
 
 
+def retrain_and_promote(spark: SparkSession, tables_dir: str, split: dt.datetime | None = None, seed: int = detector.SEED,
+                        root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Train a candidate on PRs created before ``split`` and promote it if it flags the later ones better.
+
+    Better means a higher F1 than the production model's, each by its own
+    threshold; without a production model the candidate is promoted. Both are
+    saved in the model store at ``root``, the candidate under ``run_id`` (by
+    default the current time), and its metrics are logged there as a run.
+    """
+    t = Tables(spark, tables_dir)
+    split, older, later = split_by_age(t.store(), split)
+    root = root or new_work_dir(spark, "promotion")
+    run_id = feature_runs.run_id_or_now(spark, run_id)
+    try:
+        production = detector.production_model(t)
+    except ModelNotLoaded:
+        production = None
+    if production and production.version == run_id:
+        raise ValueError(f"{run_id} is the production model; the candidate needs a name of its own")
+    candidate, _, _ = detector.fit_detector(feature_rows(older), run_id, seed=seed)
+
+    def quality(model, f32):
+        scores = score_tokens(detector.labelled_tokens(later), model, keep=["label"], f32=f32).checkpoint()
+        return metrics.evaluation(detector.with_flags(scores, model.threshold)).select("f1", "auc").first()
+
+    new = quality(candidate, True)
+    old = quality(production, False) if production else (None, None)
+    promoted = production is None or new["f1"] > old["f1"]
+    for model in filter(None, (production, candidate)):
+        model_store.save_model(spark, model, f"{root}/models/{model.version}", registered_at=model.meta.get("registered_at"))
+    model_store.append_run(model_store.run_record(spark, run_id, None, candidate.input_dim, *new), f"{root}/runs")
+    model_store.promote(spark, root, candidate.version if promoted else production.version)
+    return spark.createDataFrame(
+        [(split, later.count(), *old, *new, promoted)],
+        "split timestamp_ntz, test_rows long, production_f1 double, production_auc double, "
+        "candidate_f1 double, candidate_auc double, promoted boolean")
+
+
+def similar_normal_prs(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each flagged stored PR, the ``k`` unflagged ones with the most similar text, for comparison."""
+    t = Tables(spark, tables_dir)
+    model = detector.production_model(t)
+    vectors = tfidf_sparse(tfidf.with_tokens(t.store()), model.terms, model.idf, keep=["doc_oid", "pr_id", *COUNT_FIELDS])
+    scored = score_sparse(vectors, model, keep=["doc_oid", "pr_id", "term_index", "weight"], f32=False)
+    path = f"{new_work_dir(spark, 'similar')}/vectors"
+    detector.with_flags(scored, model.threshold).write.parquet(path)
+    vectors = spark.read.parquet(path)
+    return neighbours.most_similar(vectors.filter("prediction = 1"), vectors.filter("prediction = 0"), len(model.terms), k)
+
+
 def pr_flag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every known version of each PR, stored or fetched, scored under every model version.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from prwatch.functions.records import OVERSIZED_LINES, fill_defaults, size_label
+from prwatch.operators import versions
 from prwatch.schemas import COUNT_FIELDS
 from prwatch.session import new_work_dir
 from prwatch.sources import feature_runs
@@ -77,3 +78,33 @@ def feature_run_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "features")
     run_id = preprocess(spark, Tables(spark, tables_dir).store(), root).run_id
     return feature_runs.read_run(spark, root, run_id)
+
+
+def feature_run_as_of(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The feature rows that each model version could have been trained on, from the feed as it stood then.
+
+    A version's time is that of its feature run's id. Each such run is written
+    under ``root``, and the result has the rows of all, by ``model_version``.
+    Versions whose run id names no time are logged and have no rows.
+    """
+    t = Tables(spark, tables_dir)
+    root = root or new_work_dir(spark, "as_of")
+    history_path = f"{new_work_dir(spark, 'history')}/periods"
+    versions.version_periods(versions.incoming_records(t.raw_prs())).write.parquet(history_path)
+    history = spark.read.parquet(history_path)
+    rows_at = lambda time: feature_rows(history.filter(
+        (F.col("known_from") <= F.lit(time)) & (F.col("known_until").isNull() | (F.col("known_until") > F.lit(time)))),
+        keep=("pr_id", "updated_at"))
+    trained = {row["model_version"]: row["preprocess_run_id"]
+               for row in t.model_versions().select("model_version", "preprocess_run_id").distinct().collect()}
+    times = {run_id: feature_runs.run_time(run_id) for run_id in set(trained.values())}
+    for run_id, time in times.items():
+        if time:
+            feature_runs.write_run(rows_at(time), root, run_id)
+    result = feature_rows(history.limit(0), keep=("pr_id", "updated_at")).select(F.lit("").alias("model_version"), "*")
+    for version, run_id in sorted(trained.items()):
+        if times[run_id]:
+            result = result.union(feature_runs.read_run(spark, root, run_id).select(F.lit(version).alias("model_version"), "*"))
+        else:
+            log.warning("model version %s: run id %r names no time, so its feature rows are unknown", version, run_id)
+    return result

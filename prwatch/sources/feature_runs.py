@@ -8,6 +8,7 @@ takes only the ``*.parquet`` parts of one run folder, combined by column name.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from prwatch.sources.snapshots import exists, list_names
 
 RUNS_FOLDER = "preprocess-runs"
 RUN_ID_FORMAT = "yyyyMMdd_HHmmss"
+_TIME_ID = re.compile(r"^[0-9]{8}_[0-9]{6}\Z")
 _SAFE_ID = re.compile(r"^[A-Za-z0-9._-]+$")
 
 
@@ -32,6 +34,14 @@ def run_id_or_now(spark: SparkSession, run_id: str | None = None) -> str:
     return spark.range(1).select(F.coalesce(given, now).alias("id")).first()["id"]
 
 
+def run_time(run_id: str) -> dt.datetime | None:
+    """The UTC time that a run id names, or None if it was chosen otherwise."""
+    try:
+        return dt.datetime.strptime(run_id, "%Y%m%d_%H%M%S").replace(tzinfo=dt.timezone.utc) if _TIME_ID.match(run_id) else None
+    except ValueError:
+        return None
+
+
 def run_path(root: str, run_id: str) -> str:
     if run_id is None or not str(run_id).strip():
         raise FeatureRunError("a feature run id must not be blank")

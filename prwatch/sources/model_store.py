@@ -63,6 +63,23 @@ def try_load_model(spark: SparkSession, uri: str) -> Model | None:
         return None
 
 
+def promote(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version``, saved under ``<root>/models``, the production model of the store at ``root``.
+
+    Promotions are appended to a table, so earlier models stay loadable and can be promoted again.
+    """
+    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "model_version string, promoted_at timestamp") \
+        .write.mode("append").parquet(f"{root}/promotions")
+
+
+def load_production(spark: SparkSession, root: str) -> Model:
+    """The model promoted last in the store at ``root``; raises ModelNotLoaded when there is none."""
+    if not exists(spark, f"{root}/promotions"):
+        raise ModelNotLoaded(f"no model was promoted under {root}")
+    last = spark.read.parquet(f"{root}/promotions").agg(F.max_by("model_version", "promoted_at")).first()[0]
+    return load_model(spark, f"{root}/models/{last}")
+
+
 def run_record(spark: SparkSession, run_id: str, preprocess_run_id: str | None, input_dim: int,
                f1: float | None, auc: float | None, model_type: str = "Autoencoder") -> DataFrame:
     return spark.createDataFrame(
