@@ -34,10 +34,12 @@ def run_id_or_now(spark: SparkSession, run_id: str | None = None) -> str:
     return spark.range(1).select(F.coalesce(given, now).alias("id")).first()["id"]
 
 
-def run_time(run_id: str) -> dt.datetime | None:
+def run_time(run_id: str | None) -> dt.datetime | None:
     """The UTC time that a run id names, or None if it was chosen otherwise."""
+    if not _TIME_ID.match(run_id or ""):
+        return None
     try:
-        return dt.datetime.strptime(run_id, "%Y%m%d_%H%M%S").replace(tzinfo=dt.timezone.utc) if _TIME_ID.match(run_id) else None
+        return dt.datetime.strptime(run_id, "%Y%m%d_%H%M%S").replace(tzinfo=dt.timezone.utc)
     except ValueError:
         return None
 
