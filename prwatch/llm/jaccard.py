@@ -26,7 +26,8 @@ from prwatch.llm import graph, sketch, words
 SHINGLE = 5
 PERCENT = 80
 MAX_WIDTH_BITS = 28
-LEVELS = (2, 32)
+#: Shingles are ordered by how many of these numbers of documents they reach. Seven levels take three bits a cell.
+LEVELS = (2, 4, 16, 64, 512, 8192, 262144)
 BINS = 64
 
 SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("n_shared", pa.int64()),

@@ -3,9 +3,9 @@
 Each of the sketch's rows has ``2 ** width_bits`` cells. A task turns a bounded
 chunk of keys into sparse pieces, one per slice of a row; the pieces meet by
 slice, where their counts are added. What is kept of a merged cell is only
-which of the ``levels`` its count reaches, as one bit plane per level. Its size
-is therefore fixed by the parameters, whatever the corpus holds, which is what
-makes it fit to broadcast. Counts are never too low. A sketch that is too
+how many of the ``levels`` its count reaches, with one bit plane per binary
+digit. Its size is therefore fixed by the parameters, whatever the corpus holds,
+which is what makes it fit to broadcast. Counts are never too low. A sketch that is too
 narrow for its corpus lets more keys through, but never loses one.
 """
 
@@ -70,6 +70,7 @@ def build(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterato
     which no key repeats.
     """
     slice_bits = min(SLICE_BITS, width_bits)
+    digits = len(levels).bit_length()
 
     def sketch_part(batches):
         held: list[np.ndarray] = []
@@ -98,17 +99,18 @@ def build(docs: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterato
                     totals[i] = np.zeros(1 << slice_bits, np.uint32)
                 totals[i][np.cumsum(_unpack(cells), dtype=np.uint32)] += _unpack(counts)
         for i, total in totals.items():
-            for k, least in enumerate(levels):
-                bits = zstandard.ZstdCompressor(level=1).compress(np.packbits(total >= least).tobytes())
-                yield pa.record_batch([pa.array([i], pa.int32()), pa.array([k], pa.int32()), pa.array([bits], pa.binary())],
-                                      names=["slice", "level", "bits"])
+            reached = np.searchsorted(np.array(levels, np.uint32), total, side="right").astype(np.uint8)
+            for digit in range(digits):
+                bits = zstandard.ZstdCompressor(level=1).compress(np.packbits(reached >> digit & 1).tobytes())
+                yield pa.record_batch([pa.array([i], pa.int32()), pa.array([digit], pa.int32()), pa.array([bits], pa.binary())],
+                                      names=["slice", "digit", "bits"])
 
     slices = ROWS << (width_bits - slice_bits)
     merged = (docs.mapInArrow(sketch_part, "slice int, cells binary, counts binary")
               .repartition(min(slices, max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))), F.col("slice"))
-              .mapInArrow(merge, "slice int, level int, bits binary"))
-    return {"width_bits": width_bits, "slice_bits": slice_bits, "levels": len(levels),
-            "planes": {(r["slice"], r["level"]): bytes(r["bits"]) for r in merged.collect()}}
+              .mapInArrow(merge, "slice int, digit int, bits binary"))
+    return {"width_bits": width_bits, "slice_bits": slice_bits, "digits": digits,
+            "planes": {(r["slice"], r["digit"]): bytes(r["bits"]) for r in merged.collect()}}
 
 
 def level_of(sketch: dict, keys: np.ndarray) -> np.ndarray:
@@ -117,19 +119,21 @@ def level_of(sketch: dict, keys: np.ndarray) -> np.ndarray:
         sketch["bits"] = _expand(sketch)
     out = np.zeros(len(keys), np.uint8)
     left = np.arange(len(keys))
-    for level in range(sketch["levels"]):
-        for row in range(ROWS):
-            cells = _cells(keys[left], row, sketch["width_bits"])
-            packed = sketch["bits"][level, row][cells >> np.uint32(3)]
-            left = left[(packed >> (np.uint8(7) - (cells & np.uint32(7)).astype(np.uint8))) & np.uint8(1) > 0]
-        out[left] += 1
+    for row in range(ROWS):
+        cells = _cells(keys[left], row, sketch["width_bits"])
+        byte, shift = cells >> np.uint32(3), np.uint8(7) - (cells & np.uint32(7)).astype(np.uint8)
+        reached = np.zeros(len(left), np.uint8)
+        for digit in range(sketch["digits"]):
+            reached |= (sketch["bits"][digit, row][byte] >> shift & np.uint8(1)) << np.uint8(digit)
+        out[left] = np.minimum(out[left], reached) if row else reached
+        left = left[reached > 0]
     return out
 
 
 def _expand(sketch: dict) -> np.ndarray:
     """Bit planes by level and row; done once per worker process, which keeps its copy of a broadcast."""
     slices = 1 << (sketch["width_bits"] - sketch["slice_bits"])
-    bits = np.zeros((sketch["levels"], ROWS, slices, (1 << sketch["slice_bits"]) // 8), np.uint8)
-    for (i, level), data in sketch.pop("planes").items():
-        bits[level, i // slices, i % slices] = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return bits.reshape(sketch["levels"], ROWS, -1)
+    bits = np.zeros((sketch["digits"], ROWS, slices, (1 << sketch["slice_bits"]) // 8), np.uint8)
+    for (i, digit), data in sketch.pop("planes").items():
+        bits[digit, i // slices, i % slices] = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return bits.reshape(sketch["digits"], ROWS, -1)

@@ -43,6 +43,17 @@ def test_near_copies_chains_and_odd_rows(as_docs, rng, work_dir):
     assert got == expected(texts)
 
 
+def test_pages_from_templates_of_unlike_spread(as_docs, rng, work_dir):
+    notices = [(made_up_text(rng, 40), every) for every in (1, 3, 20)]
+    texts = []
+    for i in range(120):
+        shared = " ".join(notice for notice, every in notices if i % every == 0)
+        texts.append(f"{shared} {made_up_text(rng, 4 + i % 20)}")
+    texts += [edited(rng, t, [50]) for t in texts[::10]]
+    got = sorted(map(tuple, jaccard.link_similar(as_docs(texts), work_dir).collect()))
+    assert got == expected(texts) and len({g[2] for g in got}) > 3
+
+
 def test_threshold_is_met_exactly(as_docs, rng, work_dir):
     words = made_up_text(rng, 14).split()
     texts = [" ".join(words[:12]), " ".join(words), " ".join(words[:13]), " ".join(words[3:])]
