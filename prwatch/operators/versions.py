@@ -88,19 +88,27 @@ def version_periods(records: DataFrame) -> DataFrame:
         "_w.*", F.col("fetched_at").alias("known_from"), "known_until")
 
 
-def stored_versions(store: DataFrame) -> DataFrame:
+def stored_versions(store: DataFrame, changes: DataFrame | None = None) -> DataFrame:
     """Per ``pr_id``: the smallest ``doc_oid`` and that document's ``updated_at``.
 
     ``stored`` is always true; after a left join it tells a stored PR from a
     new one, also when the stored document is one the sync appended itself
-    and so has no ``doc_oid`` yet.
+    and so has no ``doc_oid`` yet. ``changes`` are inserts and updates since
+    ``store`` was written; the newest of a PR gives its document's version.
     """
-    first = F.min(F.struct("doc_oid", "updated_at")).alias("_s")
-    return store.groupBy("pr_id").agg(first).select(
+    keys = store.select("pr_id", F.struct("doc_oid", "updated_at").alias("_first"))
+    first, version = F.min("_first").alias("_s"), F.col("_s.updated_at")
+    if changes is None:
+        found = keys.groupBy("pr_id").agg(first)
+    else:
+        changed = changes.select("pr_id", F.col("updated_at").alias("_changed"))
+        found = keys.unionByName(changed, allowMissingColumns=True).groupBy("pr_id").agg(first, F.max("_changed").alias("_changed"))
+        version = F.coalesce("_changed", version)
+    return found.select(
         "pr_id",
         F.lit(True).alias("stored"),
         F.col("_s.doc_oid").alias("stored_doc_oid"),
-        F.col("_s.updated_at").alias("stored_updated_at"),
+        version.alias("stored_updated_at"),
     )
 
 
@@ -111,9 +119,9 @@ def outcome(stored: Column, stored_version: Column, incoming_version: Column) ->
             .otherwise(F.lit(SKIP)))
 
 
-def classify(winners: DataFrame, store: DataFrame) -> DataFrame:
-    """Winners with ``stored_doc_oid``, ``stored_updated_at`` and ``outcome``."""
-    stored = stored_versions(store)
+def classify(winners: DataFrame, store: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Winners with ``stored_doc_oid``, ``stored_updated_at`` and ``outcome``, against ``store`` after ``changes``."""
+    stored = stored_versions(store, changes)
     joined = winners.join(stored, "pr_id", "left")
     return joined.withColumn("outcome", outcome(
         F.col("stored"), F.col("stored_updated_at"), F.col("updated_at")))
@@ -133,6 +141,12 @@ def changed_rows(records: DataFrame, store: DataFrame) -> DataFrame:
     return records.join(stored, keep_cond, "left_anti")
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last of each PR's successive changes. Every update has a higher ``updated_at`` than the change before it."""
+    last = F.max_by(F.struct(*changes.columns), "updated_at").alias("_c")
+    return changes.groupBy("pr_id").agg(last).select("_c.*")
+
+
 def apply_changes(store: DataFrame, classified: DataFrame) -> DataFrame:
     """The new collection after inserting and updating the classified winners.
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from prwatch.functions.records import flatten
 from prwatch.operators import repos, versions
+from prwatch.plans.collection import BatchedCollection
 from prwatch.schemas import STORE_SCHEMA
 from prwatch.session import new_work_dir
 from prwatch.sources import json_lines
 from prwatch.sources.buckets import BucketedTable
-from prwatch.sources.snapshots import SnapshotTable, write_marker
+from prwatch.sources.snapshots import SnapshotTable, exists, write_marker
 from prwatch.sources.tables import Tables
 
 
@@ -154,50 +155,42 @@ def store_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 PROGRESS = "PROGRESS"
 
 
-def _batch_stats(batch_rows: DataFrame, classified: DataFrame) -> DataFrame:
-    rows = batch_rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("rejected"))
-    outcomes = classified.agg(
-        F.count_if(F.col("outcome") == versions.INSERT).alias("inserted"),
-        F.count_if(F.col("outcome") == versions.UPDATE).alias("updated"))
-    return rows, outcomes
-
-
 def replay(spark: SparkSession, tables_dir: str, work_dir: str, stop_after: int | None = None) -> DataFrame | None:
     """Apply the top repositories' feed one fetch batch at a time, in ``fetched_at`` order.
 
-    Batch ``i`` (0-based) commits collection snapshot ``i + 1``, so the
-    committed snapshots say which batches are done and a restarted run
-    continues after the last one. Each batch's statistics are written before
-    its snapshot commits, and rewritten identically if the batch is redone.
-    Only the list of batch times reaches the driver (one value per weekly
+    Every batch commits its changes to the collection and then its statistics,
+    which say that the batch is done; a restarted run continues after the last
+    one, and does not apply a batch again of which only the statistics are
+    missing. After the last batch, the collection is written as a snapshot.
+    Only the batch times and counts reach the driver (one row per weekly
     fetch). Returns the per-batch statistics once every batch is applied, or
     None when stopped early.
     """
     t = Tables(spark, tables_dir)
     top = repos.top_repos(t.repositories())
     feed = repos.top_repo_prs(top, t.raw_prs()).drop("rank")
-    batches = [r["fetched_at"] for r in feed.select("fetched_at").distinct().orderBy("fetched_at").collect()]
-    snapshots = SnapshotTable(spark, f"{work_dir}/collection")
+    counts = F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("rejected")
+    batches = feed.groupBy("fetched_at").agg(*counts).orderBy("fetched_at").collect()
+    collection = BatchedCollection(spark, work_dir, t.store())
     applied = 0
-    for i, fetched_at in enumerate(batches):
-        if i + 1 in snapshots.versions():
+    for i, (fetched_at, rows, rejected) in enumerate(batches):
+        stats_path = f"{work_dir}/stats/batch={i:06d}"
+        if exists(spark, f"{stats_path}/_SUCCESS"):
             continue
         if stop_after is not None and applied >= stop_after:
             return None
-        store = snapshots.read(i) if i > 0 else t.store()
-        batch_rows = feed.filter(F.col("fetched_at") == F.lit(fetched_at))
-        accepted, _ = versions.split_rejects(batch_rows)
-        classified = versions.classify(versions.newest_versions(flatten(accepted)), store)
-        rows, outcomes = _batch_stats(batch_rows, classified)
-        r, o = rows.first(), outcomes.first()
+        if i + 1 not in collection.changes.versions():
+            accepted, _ = versions.split_rejects(feed.filter(F.col("fetched_at") == F.lit(fetched_at)))
+            collection.apply(flatten(accepted), batch=i + 1)
+        inserted, updated = collection.changes.read(i + 1).agg(
+            *(F.count_if(F.col("outcome") == o) for o in (versions.INSERT, versions.UPDATE))).first()
         stats = spark.createDataFrame(
-            [(fetched_at, r["rows"], r["rejected"], o["inserted"], o["updated"],
-              r["rows"] - r["rejected"] - o["inserted"] - o["updated"])],
+            [(fetched_at, rows, rejected, inserted, updated, rows - rejected - inserted - updated)],
             "fetched_at timestamp, rows bigint, rejected bigint, inserted bigint, updated bigint, skipped bigint")
-        stats.write.mode("overwrite").parquet(f"{work_dir}/stats/batch={i:06d}")
-        snapshots.write(versions.apply_changes(store, classified), version=i + 1)
+        stats.write.mode("overwrite").parquet(stats_path)
         write_marker(spark, work_dir, PROGRESS, f"batch={i:06d}")
         applied += 1
+    collection.snapshot()
     return spark.read.parquet(f"{work_dir}/stats").drop("batch")
 
 

@@ -92,11 +92,12 @@ class SnapshotTable:
         found = self.versions()
         return found[-1] if found else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if version is None:
+    def read(self, *versions: int) -> DataFrame:
+        """The rows of the given versions together, or of the newest."""
+        versions = versions or tuple(self.versions()[-1:])
+        if not versions:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(self.path_of(version))
+        return self.spark.read.parquet(*map(self.path_of, versions))
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version and return its number.

@@ -6,9 +6,9 @@ before, and the checkpoint's commit log makes sure no batch is applied
 twice or skipped.
 
 The upsert applies each micro-batch to the collection the previous one
-left: batch ``i`` reads committed snapshot ``i`` (or the initial collection)
-and commits snapshot ``i + 1``. Lineage never grows, because every batch
-starts from a written snapshot.
+left and commits what it changes; a snapshot of the whole collection follows
+once no more input is available. Lineage never grows, because every batch
+starts from written tables.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from prwatch.operators import repos, tfidf, versions
 from prwatch.operators.metrics import flag
 from prwatch.operators.model import Model
 from prwatch.operators.vectors import score_tokens
+from prwatch.plans.collection import BatchedCollection
 from prwatch.plans.detector import production_model
 from prwatch.session import new_work_dir
 from prwatch.sources.snapshots import SnapshotTable, exists, list_names
@@ -34,34 +35,30 @@ def _bounded_top(spark: SparkSession, repositories: DataFrame, k: int = repos.TO
     return spark.createDataFrame(top.collect(), top.schema)
 
 
-def upsert_batches(snapshots: SnapshotTable, initial: DataFrame, top: DataFrame, rejects_dir: str):
+def upsert_batches(collection: BatchedCollection, top: DataFrame, rejects_dir: str):
     """The ``foreachBatch`` function that applies one micro-batch of raw rows."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        committed = snapshots.versions()
-        if version in committed:
+        if batch_id + 1 in collection.changes.versions():
             return
-        earlier = [v for v in committed if v < version]
-        store = snapshots.read(earlier[-1]) if earlier else initial
         feed = repos.top_repo_prs(top, batch).drop("rank")
         accepted, rejects = versions.split_rejects(feed)
         rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id:06d}")
-        classified = versions.classify(versions.newest_versions(flatten(accepted)), store)
-        snapshots.write(versions.apply_changes(store, classified), version=version)
+        collection.apply(flatten(accepted), batch=batch_id + 1)
 
     return apply
 
 
 def ingest_stream_to(spark: SparkSession, raw_path: str, store: DataFrame, repositories: DataFrame,
                      out_dir: str, max_files: int | None = None) -> SnapshotTable:
-    """Upsert every available raw file into the collection, batch by batch; return the snapshots."""
-    snapshots = SnapshotTable(spark, f"{out_dir}/collection")
+    """Upsert every available raw file into the collection, batch by batch; return its snapshots."""
+    collection = BatchedCollection(spark, out_dir, store)
     top = _bounded_top(spark, repositories)
     stream = raw_pr_stream(spark, raw_path, max_files)
-    writer = stream.writeStream.foreachBatch(upsert_batches(snapshots, store, top, f"{out_dir}/rejects"))
+    writer = stream.writeStream.foreachBatch(upsert_batches(collection, top, f"{out_dir}/rejects"))
     run_available(writer, f"{out_dir}/checkpoints/ingest")
-    return snapshots
+    collection.snapshot()
+    return collection.snapshots
 
 
 def ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -52,6 +52,14 @@ def test_replay_with_restart_equals_one_batch_sync(spark, tmp_path):
     assert stats.agg({"rows": "sum"}).first()[0] == fetched
 
 
+def test_replay_writes_the_collection_once_and_not_per_batch(spark, tmp_path):
+    tables_dir, work = data_dir("sf0.001"), str(tmp_path / "replay")
+    stats = ingest.replay(spark, tables_dir, work).orderBy("fetched_at").collect()
+    assert SnapshotTable(spark, f"{work}/collection").versions() == [0, len(stats)]
+    changes = SnapshotTable(spark, f"{work}/changes")
+    assert [changes.read(i).count() for i in range(1, len(stats) + 1)] == [r["inserted"] + r["updated"] for r in stats]
+
+
 def test_stream_answers_equal_batch_answers(spark):
     tables_dir = data_dir("sf0.001")
     assert_same_rows(spark_rows(request_stream.score_requests_stream(spark, tables_dir)),
