@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import numpy as np
 import pytest
 from llm.conftest import made_up_text
 
@@ -53,6 +54,24 @@ def test_long_texts_are_split_up_without_a_trace(monkeypatch, rng, vocabulary, r
     assert byte_pairs.encode(text, vocabulary.value).tolist() == reference.encode_ordinary(text)
 
 
+def test_pieces_joined_side_by_side_split_up_as_each_for_itself(rng, vocabulary):
+    ranks, pairs = vocabulary.value["ranks"], vocabulary.value["pairs"]
+    pieces = ["".join(rng.choices("abcdefstr nm12é漢", k=rng.randint(1, 20))).encode() for _ in range(3000)]
+    joined = dict(byte_pairs.join_side_by_side(pieces, pairs))
+    assert [np.frombuffer(joined[n], "<i4").tolist() for n in range(3000)] == [byte_pairs.join_pairs(p, ranks) for p in pieces]
+    assert list(byte_pairs.join_side_by_side([], pairs)) == []
+
+
+def test_new_words_take_less_time_together_than_one_by_one(rng, vocabulary):
+    words = list(dict.fromkeys(made_up_text(rng, 1)[:9] + "".join(rng.choices("qxzj", k=6)) for _ in range(20_000)))
+    start = time.process_time()
+    for word in words:
+        byte_pairs.join_pairs(word.encode(), vocabulary.value["ranks"])
+    one_by_one, start = time.process_time() - start, time.process_time()
+    byte_pairs.encode(" ".join(words), vocabulary.value)
+    assert time.process_time() - start < 0.6 * one_by_one
+
+
 def test_time_grows_with_the_length_of_a_piece(vocabulary):
     def seconds(size):
         start = time.process_time()
