@@ -7,6 +7,7 @@ import time
 
 import numpy as np
 import pytest
+import regex
 from llm.conftest import made_up_text
 
 from prwatch.llm import byte_pairs
@@ -47,6 +48,14 @@ def test_texts_encode_as_by_the_library_and_decode_to_themselves(spark, as_docs,
     assert as_docs([]).select(byte_pairs.decoded(byte_pairs.encoded("text", vocabulary), vocabulary)).collect() == []
 
 
+def test_fast_split_gives_the_matches_of_the_pattern(rng):
+    every = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x10400))]
+    texts = ["".join(every), " ".join(every), "a".join(every), "1".join(every), "'ll 're'd 'x'S's  \t 's\n", "a 𝒳 🙂b", ""]
+    texts += ["".join(rng.choices(" \n\t\x1c\x85'dsrelvmtx1²_-éß漢́" + "".join(rng.choices(every, k=9)), k=300)) for _ in range(300)]
+    split, matches = byte_pairs.splitter(byte_pairs.PATTERN), regex.compile(byte_pairs.PATTERN).findall
+    assert all(split(text) == matches(text) for text in texts)
+
+
 def test_long_texts_are_split_up_without_a_trace(monkeypatch, rng, vocabulary, reference):
     text = "".join(rng.choices([" ", "  ", "\n", "word", "'s", "12", "…"], k=5000))
     monkeypatch.setattr(byte_pairs, "BLOCK_CHARS", 7)
